@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.columns import day_type, month_start, rounded_percent, safe_divide
 
-TRIP_COUNT = F.count(F.lit(1))
+def trip_count():
+    return F.count(F.lit(1))
 
 
 def trips_by_rider_type(sel: DataFrame) -> DataFrame:
     """(member_casual, trip_count), largest first; NULL is a group of its own."""
     return (
         sel.groupBy("member_casual")
-        .agg(TRIP_COUNT.alias("trip_count"))
+        .agg(trip_count().alias("trip_count"))
         .orderBy(F.desc("trip_count"), F.asc_nulls_last("member_casual"))
     )
 
@@ -27,7 +28,7 @@ def trips_by_bike_type(sel: DataFrame) -> DataFrame:
     """(rideable_type, trips), largest first; NULL is a group of its own."""
     return (
         sel.groupBy("rideable_type")
-        .agg(TRIP_COUNT.alias("trips"))
+        .agg(trip_count().alias("trips"))
         .orderBy(F.desc("trips"), F.asc_nulls_last("rideable_type"))
     )
 
@@ -39,7 +40,7 @@ def weekday_weekend_split(sel: DataFrame) -> DataFrame:
     half away from zero; it is not normalised per day. The window spans at
     most two aggregated rows.
     """
-    counts = sel.groupBy(day_type().alias("day_type")).agg(TRIP_COUNT.alias("trip_count"))
+    counts = sel.groupBy(day_type().alias("day_type")).agg(trip_count().alias("trip_count"))
     total = F.sum("trip_count").over(Window.partitionBy())
     return counts.select(
         "day_type", "trip_count", rounded_percent("trip_count", total).alias("pct_share")
@@ -48,7 +49,7 @@ def weekday_weekend_split(sel: DataFrame) -> DataFrame:
 
 def rider_mix_by_month(trips: DataFrame) -> DataFrame:
     """(month, member_casual, trip_count, share of the month's trips)."""
-    counts = trips.groupBy(month_start().alias("month"), "member_casual").agg(TRIP_COUNT.alias("trip_count"))
+    counts = trips.groupBy(month_start().alias("month"), "member_casual").agg(trip_count().alias("trip_count"))
     month_total = F.sum("trip_count").over(Window.partitionBy("month"))
     return counts.select("month", "member_casual", "trip_count", safe_divide("trip_count", month_total).alias("share"))
 
@@ -56,7 +57,7 @@ def rider_mix_by_month(trips: DataFrame) -> DataFrame:
 def weekday_weekend_by_month(trips: DataFrame) -> DataFrame:
     """(month, day_type, trip_count, pct_share of the month's trips)."""
     counts = trips.groupBy(month_start().alias("month"), day_type().alias("day_type")).agg(
-        TRIP_COUNT.alias("trip_count")
+        trip_count().alias("trip_count")
     )
     month_total = F.sum("trip_count").over(Window.partitionBy("month"))
     return counts.select("month", "day_type", "trip_count", rounded_percent("trip_count", month_total).alias("pct_share"))

@@ -21,14 +21,15 @@ from ridelens.operators.filters import DEFAULT_FILTER, TripFilter, filter_trips
 # Bike types shown as columns of the monthly bike mix matrix, in column order.
 KNOWN_BIKE_TYPES = ("Electric_Scooter", "classic_bike", "docked_bike", "electric_bike")
 
-TRIP_COUNT = F.count(F.lit(1))
+def trip_count():
+    return F.count(F.lit(1))
 
 
 def trips_daily(sel: DataFrame) -> DataFrame:
     """Trips per day: (period, trip_count), oldest first."""
     return (
         sel.groupBy(F.col("ride_date").alias("period"))
-        .agg(TRIP_COUNT.alias("trip_count"))
+        .agg(trip_count().alias("trip_count"))
         .orderBy("period")
     )
 
@@ -37,7 +38,7 @@ def trips_monthly(sel: DataFrame) -> DataFrame:
     """Trips per month: (period = first day of month, trip_count), oldest first."""
     return (
         sel.groupBy(month_start().alias("period"))
-        .agg(TRIP_COUNT.alias("trip_count"))
+        .agg(trip_count().alias("trip_count"))
         .orderBy("period")
     )
 
@@ -53,14 +54,14 @@ def trips_over_time(trips: DataFrame, flt: TripFilter = DEFAULT_FILTER, grain: s
 
 def monthly_totals(dated: DataFrame) -> DataFrame:
     """Trips per month with trips: (month, trips); categories are not filtered."""
-    return dated.groupBy(month_start().alias("month")).agg(TRIP_COUNT.alias("trips"))
+    return dated.groupBy(month_start().alias("month")).agg(trip_count().alias("trips"))
 
 
 def bike_mix_monthly(sel: DataFrame) -> DataFrame:
     """Trips per month and bike type, ordered by month then type."""
     return (
         sel.groupBy(month_start().alias("month"), "rideable_type")
-        .agg(TRIP_COUNT.alias("trip_count"))
+        .agg(trip_count().alias("trip_count"))
         .orderBy("month", "rideable_type")
     )
 
