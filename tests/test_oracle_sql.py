@@ -2,11 +2,11 @@
 
 import pytest
 
-from ridelens.plans import dashboard, load_jobs
+from ridelens.plans import dashboard, load_jobs, requests
 from tests.conftest import table_folder
 from tests.oracle import compare, duck, oracle_names, oracle_sql
 
-JOB_MODULES = (dashboard, load_jobs)
+JOB_MODULES = (dashboard, load_jobs, requests)
 
 
 def job(name):
