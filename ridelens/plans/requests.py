@@ -65,29 +65,36 @@ def selection(request_rows: DataFrame) -> Column:
 # ---------------------------------------------------------------- running totals
 
 
-def running_totals(daily: DataFrame, keys, sums) -> DataFrame:
+def last_trip_day(trips: DataFrame) -> Column:
+    """The latest ride date, as a scalar subquery over one column of the trips."""
+    return trips.select(F.max("ride_date")).scalar()
+
+
+def running_totals(daily: DataFrame, keys, sums, last_day: Column) -> DataFrame:
     """Per key, running sums of ``sums`` on every day from the key's first day to the data's last day.
 
-    Days without trips carry the previous total, so a lookup on any day in
-    that span finds a row; before a key's first day there is no row, which
-    stands for a total of 0.
+    The sums run over the key's days with trips (one window, partitioned by
+    key, over the small daily rollup); each total then stands for every day
+    up to the key's next day with trips, so a lookup on any day of that span
+    finds a row. Before a key's first day there is no row, which stands for
+    a total of 0.
     """
     keys = list(keys)
-    last_day = daily.select(F.max("ride_date")).scalar()
-    first = daily.groupBy(*keys).agg(F.min("ride_date").alias("first_day"))
-    calendar = first.select(*keys, F.explode(F.sequence("first_day", last_day)).alias("ride_date"))
-    zeros = calendar.select("ride_date", *keys, *[F.lit(0).cast("long").alias(m) for m in sums])
-    filled = (
-        daily.select("ride_date", *keys, *sums)
-        .unionByName(zeros)
-        .groupBy("ride_date", *keys)
-        .agg(*[F.sum(m).alias(m) for m in sums])
+    by_day = Window.partitionBy(*keys).orderBy("ride_date")
+    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = daily.select(
+        "ride_date",
+        *keys,
+        *[F.sum(m).over(running).alias(m) for m in sums],
+        F.lead("ride_date").over(by_day).alias("next_day"),
     )
-    w = Window.partitionBy(*keys).orderBy("ride_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return filled.select("ride_date", *keys, *[F.sum(m).over(w).alias(m) for m in sums])
+    until = F.coalesce(F.date_sub("next_day", 1), last_day)
+    return totals.select(F.explode(F.sequence("ride_date", until)).alias("ride_date"), *keys, *sums)
 
 
-def range_sums(running: DataFrame, ranges: DataFrame, range_keys, group_keys, sums, where: Column | None = None):
+def range_sums(
+    running: DataFrame, ranges: DataFrame, range_keys, group_keys, sums, last_day: Column, where: Column | None = None
+):
     """Sum ``sums`` over each range [range_start, range_end], grouped by range and ``group_keys``.
 
     ``ranges`` holds ``range_keys`` plus range_start and range_end (and any
@@ -95,7 +102,6 @@ def range_sums(running: DataFrame, ranges: DataFrame, range_keys, group_keys, su
     end (+) and on the day before its start (-), both capped at the data's
     last day.
     """
-    last_day = running.select(F.max("ride_date")).scalar()
     ends = F.array(
         F.struct(F.least(F.col("range_end"), last_day).alias("ride_date"), F.lit(1).alias("sign")),
         F.struct(F.least(F.date_sub("range_start", 1), last_day).alias("ride_date"), F.lit(-1).alias("sign")),
@@ -113,7 +119,7 @@ def range_sums(running: DataFrame, ranges: DataFrame, range_keys, group_keys, su
 def category_running_totals(trips: DataFrame) -> DataFrame:
     """Running totals of every trip measure per rider and bike type."""
     daily = rollup.rollup_measures(rollup.daily_rollup(trips))
-    return running_totals(daily, CATEGORY_KEYS, measures.MEASURES)
+    return running_totals(daily, CATEGORY_KEYS, measures.MEASURES, last_trip_day(trips))
 
 
 def request_ranges(served: DataFrame) -> DataFrame:
@@ -152,7 +158,7 @@ def kpi_summary_per_request(trips: DataFrame, requests: DataFrame) -> DataFrame:
     served = served_requests(requests)
     by_bike = range_sums(
         category_running_totals(trips), request_ranges(served), ["request_id"], ["rideable_type"],
-        measures.MEASURES, selection(served),
+        measures.MEASURES, last_trip_day(trips), selection(served),
     )
     figures = measures.headline_figures(by_bike, ["request_id"])
     out = served.select("request_id").join(figures, "request_id", "left")
@@ -173,7 +179,7 @@ def trips_by_rider_type_per_request(trips: DataFrame, requests: DataFrame) -> Da
     served = served_requests(requests)
     by_rider = range_sums(
         category_running_totals(trips), request_ranges(served), ["request_id"], ["member_casual"],
-        ["trips"], selection(served),
+        ["trips"], last_trip_day(trips), selection(served),
     )
     return by_rider.where(F.col("trips") > 0).select("request_id", "member_casual", F.col("trips").alias("trip_count"))
 
@@ -198,7 +204,7 @@ def weekday_weekend_per_request(trips: DataFrame, requests: DataFrame) -> DataFr
 def _monthly_per_request(trips, served, group_keys, filtered: bool) -> DataFrame:
     return range_sums(
         category_running_totals(trips), month_ranges(served, trips), ["request_id", "month"], group_keys,
-        ["trips"], selection(served) if filtered else None,
+        ["trips"], last_trip_day(trips), selection(served) if filtered else None,
     ).where(F.col("trips") > 0)
 
 
@@ -278,9 +284,10 @@ def top_start_stations_per_request(trips: DataFrame, requests: DataFrame, k: int
         .groupBy("ride_date", *keys)
         .agg(F.count(F.lit(1)).alias("trips"))
     )
+    last_day = last_trip_day(trips)
     counts = range_sums(
-        running_totals(daily, keys, ["trips"]), request_ranges(served), ["request_id"], ["start_station_name"],
-        ["trips"], selection(served),
+        running_totals(daily, keys, ["trips"], last_day), request_ranges(served), ["request_id"],
+        ["start_station_name"], ["trips"], last_day, selection(served),
     ).where(F.col("trips") > 0)
     return top_stations_per_group(counts.withColumnRenamed("trips", "trip_count"), ["request_id"], k)
 

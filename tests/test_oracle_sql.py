@@ -17,7 +17,7 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", oracle_names())
 def test_query_matches_reference_sql(spark, name, scale):
     folder = table_folder(scale)
