@@ -102,8 +102,12 @@ def month_over_month(trips: DataFrame, flt: TripFilter = DEFAULT_FILTER) -> Data
     ``N/A`` without a previous month) and ``delta_label`` like
     ``-1,234 trips``.
     """
-    dated = trips.where(flt.date_predicate())
-    two = _latest_two(monthly_totals(dated))
+    return month_over_month_from_monthly(monthly_totals(trips.where(flt.date_predicate())))
+
+
+def month_over_month_from_monthly(monthly: DataFrame) -> DataFrame:
+    """The month-over-month row from monthly totals (month, trips)."""
+    two = _latest_two(monthly)
     delta = F.col("curr_trips") - F.col("prev_trips")
     out = two.select("*", delta.alias("delta_trips"), pct_change("curr_trips", "prev_trips").alias("pct_change"))
     return out.select(

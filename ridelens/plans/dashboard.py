@@ -94,21 +94,32 @@ def insight_frame(trips: DataFrame, flt: TripFilter = DEFAULT_FILTER) -> DataFra
 
     One scan feeds both: trips of the date range are grouped by month and
     bike type, with the selected trips' measures kept apart from the all-trip
-    count. Bike-level rows (for the summary) and month-level rows (for the
-    trend, which ignores categories) are then derived from that small result
-    and merged in one aggregate; Spark reuses the shuffle of the first step.
+    count. See :func:`insight_frame_from_base`.
     """
-    dated = trips.where(flt.date_predicate())
     selected = flt.predicate()
-    base = dated.groupBy(month_start().alias("month"), "rideable_type").agg(
-        F.count(F.lit(1)).alias("all_trips"),
-        F.count_if(selected).alias("trips"),
-        F.sum(F.when(selected, F.col("ride_duration_sec"))).alias("duration_sum"),
-        F.count(F.when(selected, F.col("ride_duration_sec"))).alias("duration_count"),
-        F.sum(F.when(selected, is_member()).otherwise(F.lit(0))).cast("long").alias("member_trips"),
-        F.sum(F.when(selected, is_electric()).otherwise(F.lit(0))).cast("long").alias("electric_trips"),
-        F.count_if(selected & F.dayofweek("ride_date").isin(1, 7)).alias("weekend_trips"),
+    base = (
+        trips.where(flt.date_predicate())
+        .groupBy(month_start().alias("month"), "rideable_type")
+        .agg(
+            F.count(F.lit(1)).alias("all_trips"),
+            F.count_if(selected).alias("trips"),
+            F.sum(F.when(selected, F.col("ride_duration_sec"))).alias("duration_sum"),
+            F.count(F.when(selected, F.col("ride_duration_sec"))).alias("duration_count"),
+            F.sum(F.when(selected, is_member()).otherwise(F.lit(0))).cast("long").alias("member_trips"),
+            F.sum(F.when(selected, is_electric()).otherwise(F.lit(0))).cast("long").alias("electric_trips"),
+            F.count_if(selected & F.dayofweek("ride_date").isin(1, 7)).alias("weekend_trips"),
+        )
     )
+    return insight_frame_from_base(base, flt.has_trend)
+
+
+def insight_frame_from_base(base: DataFrame, has_trend: bool) -> DataFrame:
+    """Merge (month, rideable_type, all_trips, selected measures...) rows into the insight row.
+
+    Bike-level rows (for the summary) and month-level rows (for the trend,
+    which ignores categories) are derived from the same small input and
+    merged in one aggregate; Spark reuses the shuffle that produced it.
+    """
     by_bike = base.groupBy("rideable_type").agg(*measures.merge_aggregates()).select(
         F.lit("bike").alias("level"), F.lit(None).cast("date").alias("month"), "rideable_type", *measures.MEASURES
     )
@@ -124,13 +135,13 @@ def insight_frame(trips: DataFrame, flt: TripFilter = DEFAULT_FILTER) -> DataFra
         F.min_by(F.when(is_month, F.col("trips")), F.when(is_month, F.col("month"))).alias("first_trips"),
         F.max_by(F.when(is_month, F.col("trips")), F.when(is_month, F.col("month"))).alias("last_trips"),
     ).where(F.col("trips") > 0)
-    trend_on = F.lit(flt.has_trend)
-    delta = F.when(trend_on, F.col("last_trips") - F.col("first_trips"))
+    delta = F.when(F.lit(has_trend), F.col("last_trips") - F.col("first_trips"))
+    ratios = measures.ratio_columns()
     return merged.select(
         "trips",
-        measures.ratio_columns()[0].alias("avg_dur"),
-        measures.ratio_columns()[1],
-        measures.ratio_columns()[3],
+        ratios[0].alias("avg_dur"),
+        ratios[1],
+        ratios[3],
         F.col("top.key").alias("top_bike_type"),
         F.col("top.count").cast("long").alias("top_bike_trips"),
         delta.alias("trend_delta"),

@@ -11,7 +11,8 @@ from pathlib import Path
 import duckdb
 
 PROJECT_TABLES = ("ride_mart", "ride_landing", "landing_files", "load_journal", "panel_requests")
-PLANS_DIR = Path(__file__).resolve().parent.parent / "ridelens" / "plans"
+LIBRARY_DIR = Path(__file__).resolve().parent.parent / "ridelens"
+SQL_DIRS = (LIBRARY_DIR / "plans", LIBRARY_DIR / "streaming")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -22,11 +23,15 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def oracle_names() -> list[str]:
-    return sorted(p.stem for p in PLANS_DIR.glob("*.sql"))
+    return sorted(p.stem for d in SQL_DIRS for p in d.glob("*.sql"))
 
 
 def oracle_sql(name: str) -> str:
-    return (PLANS_DIR / f"{name}.sql").read_text()
+    for d in SQL_DIRS:
+        path = d / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise LookupError(name)
 
 
 def _norm(value):

@@ -3,10 +3,11 @@
 import pytest
 
 from ridelens.plans import dashboard, load_jobs, requests
+from ridelens.streaming import jobs as streaming_jobs
 from tests.conftest import table_folder
 from tests.oracle import compare, duck, oracle_names, oracle_sql
 
-JOB_MODULES = (dashboard, load_jobs, requests)
+JOB_MODULES = (dashboard, load_jobs, requests, streaming_jobs)
 
 
 def job(name):
