@@ -122,24 +122,47 @@ def read_partitioned_mart(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(MART_SCHEMA).parquet(location).select(*MART_COLUMNS)
 
 
-def mart_table(spark: SparkSession, location: str) -> str:
-    """Register the mart at ``location`` in the session catalog; return its name.
+def partitioned_table(spark: SparkSession, prefix: str, location: str, schema: T.StructType, partition_col: str) -> str:
+    """Register the Parquet folder at ``location`` in the session catalog; return the table name.
 
-    The catalog table lets a load overwrite single days with Spark's own
-    partition overwrite, including days that end up with no rows.
+    The catalog table lets jobs overwrite single partitions with Spark's own
+    partition overwrite, including partitions that end up with no rows.
+    Existing partitions are discovered once, when the table is registered.
     """
-    name = "ridelens_mart_" + hashlib.sha1(location.encode()).hexdigest()[:12]
-    cols = ", ".join(
-        f"`{f.name}` {f.dataType.simpleString()}" for f in MART_SCHEMA.fields if f.name != "ride_date"
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({cols}, ride_date DATE) USING parquet "
-        f"PARTITIONED BY (ride_date) LOCATION '{location}'"
-    )
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    name = prefix + hashlib.sha1(location.encode()).hexdigest()[:12]
+    if not spark.catalog.tableExists(name):
+        cols = ", ".join(
+            f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != partition_col
+        )
+        part_type = schema[partition_col].dataType.simpleString()
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `{partition_col}` {part_type}) USING parquet "
+            f"PARTITIONED BY (`{partition_col}`) LOCATION '{location}'"
+        )
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return name
 
 
+def mart_table(spark: SparkSession, location: str) -> str:
+    """The mart at ``location`` as a catalog table partitioned by ride_date."""
+    return partitioned_table(spark, "ridelens_mart_", location, MART_SCHEMA, "ride_date")
+
+
+def drop_partitions(spark: SparkSession, table: str, column: str, values) -> None:
+    """Remove whole partitions by overwriting each with no rows (Spark removes its files)."""
+    if not values:
+        return
+    schema = spark.table(table).schema
+    empty = ", ".join(
+        f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields if f.name != column
+    )
+    for value in values:
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = DATE'{value.isoformat()}') "
+            f"SELECT {empty} WHERE false"
+        )
+
+
 # ---------------------------------------------------------------- merging deliveries
 
 
@@ -148,17 +171,24 @@ def delivered_names(raw: DataFrame) -> DataFrame:
     return staging.current_deliveries(raw).select("source_file", F.lit(True).alias("replaced"))
 
 
-def days_to_rewrite(mart: DataFrame, raw: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+def days_to_rewrite(mart: DataFrame, raw: DataFrame, facts: DataFrame | None = None, names=None) -> DataFrame:
     """(ride_date, rows_before, rows_after) for every day a merge of ``raw`` changes.
 
     A day changes when it holds a row of a delivered file (which is
     replaced) or receives a new fact row. Counts are per-day aggregates, so
-    the final join is between small tables.
+    the final join is between small tables. When the delivered file
+    ``names`` are given, they become a literal filter that Parquet pushes
+    down and uses to skip row groups of other files.
     """
     facts = staging.build_fact_trips(raw) if facts is None else facts
-    old = mart.select("ride_date", "source_file").join(delivered_names(raw), "source_file", "left")
+    if names is None:
+        old = mart.select("ride_date", "source_file").join(delivered_names(raw), "source_file", "left")
+        replaced_flag = F.col("replaced")
+    else:
+        old = mart.select("ride_date", "source_file")
+        replaced_flag = F.when(F.col("source_file").isin(*names), F.lit(True))
     before = old.groupBy("ride_date").agg(
-        F.count(F.lit(1)).alias("rows_before"), F.count("replaced").alias("replaced_rows")
+        F.count(F.lit(1)).alias("rows_before"), F.count(replaced_flag).alias("replaced_rows")
     )
     new = facts.groupBy("ride_date").agg(F.count(F.lit(1)).alias("new_rows"))
     both = before.join(new, "ride_date", "full")
@@ -191,60 +221,60 @@ def merge_deliveries(spark: SparkSession, mart_location: str, raw: DataFrame, wo
     staging; find the days that change; write the new contents of those days
     to the work folder; overwrite exactly those days in the mart; drop days
     left empty.
+
+    Two small lists pass through the driver: the delivered file names (one
+    per delivered file) and the changed days (bounded by the calendar). As
+    literal filters they let Spark prune mart partitions to the changed days
+    and skip Parquet row groups of other files, so a load reads only what it
+    rewrites.
     """
     run = posixpath.join(work_location, f"merge-{uuid.uuid4().hex}")
-    current = staging.current_delivery_rows(raw)
+    delivered = [(r.source_file, r.file_modified_at) for r in staging.current_deliveries(raw).collect()]
+    names = [name for name, _ in delivered]
+    if not delivered:
+        return LoadResult(spark.createDataFrame([], "ride_date date, rows_before bigint, rows_after bigint"), [])
+    current = raw.where(_one_of_deliveries(delivered))
     stage_deliveries(current, posixpath.join(work_location, "staging"), posixpath.join(work_location, "quarantine"))
-    staged = read_staging_layer(spark, posixpath.join(work_location, "staging")).join(
-        staging.current_deliveries(current), ["source_file", "file_modified_at"], "left_semi"
+    staged = read_staging_layer(spark, posixpath.join(work_location, "staging")).where(
+        _one_of_deliveries(delivered)
     )
     facts = staging.fact_rows(staged)
 
     table = mart_table(spark, mart_location)
     mart = spark.table(table).select(*MART_COLUMNS)
     changed_location = posixpath.join(run, "changed_days")
-    days_to_rewrite(mart, current, facts).write.parquet(changed_location)
+    days_to_rewrite(mart, current, facts, names).write.parquet(changed_location)
     changed = spark.read.parquet(changed_location)
+    days = [r.ride_date for r in changed.select("ride_date").collect()]
 
-    kept = (
-        mart.join(changed.select("ride_date"), "ride_date", "left_semi")
-        .join(delivered_names(current), "source_file", "left_anti")
-        .select(*MART_COLUMNS)
-    )
+    kept = mart.where(F.col("ride_date").isin(*days)).where(~F.coalesce(F.col("source_file").isin(*names), F.lit(False)))
     pending_location = posixpath.join(run, "pending_days")
     write_partitioned_mart(kept.unionByName(facts), pending_location)
     pending = read_partitioned_mart(spark, pending_location)
 
+    # The staged days are already range-partitioned and ordered; the sort only
+    # restores the order inside each task for the writer.
     table_columns = spark.table(table).columns
     (
-        clustered_for_mart(pending)
+        pending.sortWithinPartitions(*MART_RANGE_KEYS)
         .select(*table_columns)
         .write.option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .insertInto(table, overwrite=True)
     )
     emptied = [r.ride_date for r in changed.where(F.col("rows_after") == 0).select("ride_date").collect()]
-    drop_days(spark, table, emptied)
+    drop_partitions(spark, table, "ride_date", emptied)
     spark.catalog.refreshTable(table)
     return LoadResult(changed, emptied)
 
 
-def drop_days(spark: SparkSession, table: str, days) -> None:
-    """Remove whole days from a date-partitioned table by overwriting each with no rows."""
-    if not days:
-        return
-    data_cols = [c for c in spark.table(table).columns if c != "ride_date"]
-    empty = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in _column_types(spark, table, data_cols))
-    for day in days:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (ride_date = DATE'{day.isoformat()}') "
-            f"SELECT {empty} WHERE false"
-        )
-
-
-def _column_types(spark, table, cols):
-    types = {f.name: f.dataType.simpleString() for f in spark.table(table).schema.fields}
-    return [(c, types[c]) for c in cols]
+def _one_of_deliveries(delivered) -> F.Column:
+    """Literal predicate on (source_file, file_modified_at) that prunes delivery partitions."""
+    out = F.lit(False)
+    for name, modified in delivered:
+        at = F.lit(modified.isoformat(sep=" ")).cast("timestamp_ntz")
+        out = out | ((F.col("source_file") == F.lit(name)) & (F.col("file_modified_at") == at))
+    return out
 
 
 def load_reconciliation(mart: DataFrame, raw: DataFrame) -> DataFrame:

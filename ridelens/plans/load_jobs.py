@@ -135,7 +135,7 @@ def refresh_rollup_after_load_from_tables(spark: SparkSession, folder: str) -> D
     rollup_location = posixpath.join(work, "rollup")
     rollup.store_rollup(rollup.daily_rollup(load.read_partitioned_mart(spark, mart_location)), rollup_location)
     result = load.merge_deliveries(spark, mart_location, read_ride_landing(spark, folder), work)
-    rollup.refresh_rollup(spark, rollup_location, load.read_partitioned_mart(spark, mart_location), result)
+    rollup.refresh_rollup(spark, rollup_location, load.read_partitioned_mart(spark, mart_location), result, work)
     return rollup.read_rollup(spark, rollup_location)
 
 

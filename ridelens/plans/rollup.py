@@ -5,19 +5,26 @@ measures: trips, the sum of known durations and their count. Its size is
 bounded by days times category combinations, not by trips, and every
 headline figure of any filter state can be answered from it (the member and
 electric flags follow from the keys and the weekend flag from the date).
-It is stored partitioned by day, so after a load only the changed days are
-recomputed and days left empty are dropped.
+
+It is stored partitioned by month, a few hundred rows per file. After a
+load, only the days the load changed are recomputed from the mart; the other
+days of the affected months are carried over from the stored rollup. The new
+month contents are staged in a work folder before they replace the stored
+months, so a refresh never overwrites what it is reading and a rerun after a
+stop gives the same rollup. Days left empty disappear with their month's
+rewrite, and months left empty are dropped.
 """
 
 from __future__ import annotations
 
-import hashlib
+import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelens.functions.columns import is_electric, is_member, is_weekend
+from ridelens.functions.columns import is_electric, is_member, is_weekend, month_start
 from ridelens.plans import load
 from ridelens.schema import ROLLUP_COLUMNS, ROLLUP_KEYS
 
@@ -31,6 +38,7 @@ ROLLUP_SCHEMA = T.StructType(
         T.StructField("duration_count", T.LongType()),
     ]
 )
+STORED_SCHEMA = T.StructType(list(ROLLUP_SCHEMA.fields) + [T.StructField("month", T.DateType())])
 
 
 def daily_rollup(trips: DataFrame) -> DataFrame:
@@ -56,44 +64,48 @@ def rollup_measures(rollup: DataFrame) -> DataFrame:
     )
 
 
+def _by_month(rollup: DataFrame) -> DataFrame:
+    return rollup.select(*ROLLUP_COLUMNS, month_start().alias("month")).repartition("month")
+
+
 def store_rollup(rollup: DataFrame, location: str) -> None:
-    """Write the rollup as a new table partitioned by day."""
+    """Write the rollup as a new table partitioned by month."""
     (
-        rollup.select(*ROLLUP_COLUMNS)
-        .repartition("ride_date")
+        _by_month(rollup)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy("ride_date")
+        .partitionBy("month")
         .parquet(location)
     )
 
 
 def read_rollup(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(ROLLUP_SCHEMA).parquet(location).select(*ROLLUP_COLUMNS)
-
-
-def _rollup_table(spark: SparkSession, location: str) -> str:
-    name = "ridelens_rollup_" + hashlib.sha1(location.encode()).hexdigest()[:12]
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} (member_casual STRING, rideable_type STRING, trips BIGINT, "
-        f"duration_sum BIGINT, duration_count BIGINT, ride_date DATE) USING parquet "
-        f"PARTITIONED BY (ride_date) LOCATION '{location}'"
+    return spark.read.schema(STORED_SCHEMA).parquet(location).select(*ROLLUP_COLUMNS)
+
+
+def refresh_rollup(
+    spark: SparkSession, rollup_location: str, mart: DataFrame, result: load.LoadResult, work_location: str
+) -> None:
+    """Bring the stored rollup up to date with a mart after a load."""
+    table = load.partitioned_table(spark, "ridelens_rollup_", rollup_location, STORED_SCHEMA, "month")
+    changed = result.changed_days.select("ride_date")
+    months = changed.select(month_start().alias("month")).distinct()
+    kept = (
+        spark.table(table)
+        .join(months, "month", "left_semi")
+        .join(changed, "ride_date", "left_anti")
+        .select(*ROLLUP_COLUMNS)
     )
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    return name
-
-
-def refresh_rollup(spark: SparkSession, rollup_location: str, mart: DataFrame, result: load.LoadResult) -> None:
-    """Recompute the rollup for the days a load changed; drop days left empty."""
-    table = _rollup_table(spark, rollup_location)
-    changed = result.changed_days.where(F.col("rows_after") > 0).select("ride_date")
     fresh = daily_rollup(mart.join(changed, "ride_date", "left_semi"))
-    columns = spark.table(table).columns
+    staged_location = posixpath.join(work_location, f"rollup-months-{uuid.uuid4().hex}")
+    store_rollup(kept.unionByName(fresh), staged_location)
+    staged = spark.read.schema(STORED_SCHEMA).parquet(staged_location)
     (
-        fresh.select(*columns)
-        .repartition("ride_date")
+        staged.select(*spark.table(table).columns)
+        .repartition("month")
         .write.option("partitionOverwriteMode", "dynamic")
         .insertInto(table, overwrite=True)
     )
-    load.drop_days(spark, table, result.emptied_days)
+    emptied = [r.month for r in months.join(staged.select("month").distinct(), "month", "left_anti").collect()]
+    load.drop_partitions(spark, table, "month", emptied)
     spark.catalog.refreshTable(table)

@@ -144,7 +144,7 @@ def test_rollup_refresh_equals_rollup_of_merged_mart(spark, deliveries, scratch)
     rollup.store_rollup(rollup.daily_rollup(load.read_partitioned_mart(spark, mart_location)), rollup_location)
     result = load.merge_deliveries(spark, mart_location, read_monthly_csv(spark, list(deliveries)), scratch)
     mart = load.read_partitioned_mart(spark, mart_location)
-    rollup.refresh_rollup(spark, rollup_location, mart, result)
+    rollup.refresh_rollup(spark, rollup_location, mart, result, scratch)
     got = sorted(map(tuple, rollup.read_rollup(spark, rollup_location).collect()), key=repr)
     want = sorted(map(tuple, rollup.daily_rollup(mart).collect()), key=repr)
     assert got == want
