@@ -84,6 +84,17 @@ def seconds_to_minutes(c) -> Column:
     return col(c).cast("double") / F.lit(60.0)
 
 
+def days_between(start, end) -> Column:
+    """End minus start in days; ISO date text is accepted as well as dates."""
+    return F.datediff(F.to_date(col(end)), F.to_date(col(start)))
+
+
+def share_to_percent(share) -> tuple[Column, Column]:
+    """A 0-1 share as a percentage and its complement to 100 (which absorbs unknown values)."""
+    pct = col(share).cast("double") * F.lit(100.0)
+    return pct, F.lit(100.0) - pct
+
+
 def safe_divide(numerator, denominator) -> Column:
     """Division as a double that gives NULL for a zero or NULL divisor."""
     return F.try_divide(col(numerator).cast("double"), col(denominator).cast("double"))

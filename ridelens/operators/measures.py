@@ -77,3 +77,37 @@ def kpis(trips: DataFrame, keys=()) -> DataFrame:
     """Headline figures per key straight from trip rows, in one scan."""
     keys = list(keys)
     return headline_figures(trip_measures(trips, keys + ["rideable_type"]), keys).select(*keys, *KPI_COLUMNS)
+
+
+def total_trips(sel: DataFrame) -> DataFrame:
+    """(trips): the number of selected trips, 0 when there are none."""
+    return sel.agg(F.count(F.lit(1)).alias("trips"))
+
+
+def avg_duration(sel: DataFrame) -> DataFrame:
+    """(avg_duration_sec): mean of known durations, as an exact sum over a count."""
+    return sel.agg(safe_divide(F.sum("ride_duration_sec"), F.count("ride_duration_sec")).alias("avg_duration_sec"))
+
+
+def member_share(sel: DataFrame) -> DataFrame:
+    """(member_share): fraction of trips whose rider type is exactly ``member``."""
+    return sel.agg(safe_divide(F.sum(is_member()), F.count(F.lit(1))).alias("member_share"))
+
+
+def electric_share(sel: DataFrame) -> DataFrame:
+    """(electric_share): fraction of trips whose bike type contains ``electric`` in any case."""
+    return sel.agg(safe_divide(F.sum(is_electric()), F.count(F.lit(1))).alias("electric_share"))
+
+
+def weekend_share(sel: DataFrame) -> DataFrame:
+    """(weekend_share): fraction of trips on a Saturday or Sunday."""
+    return sel.agg(safe_divide(F.count_if(is_weekend()), F.count(F.lit(1))).alias("weekend_share"))
+
+
+def top_bike_type(sel: DataFrame) -> DataFrame:
+    """(rideable_type, trips) of the most used bike type; no row when there are no trips."""
+    by_bike = sel.groupBy("rideable_type").agg(F.count(F.lit(1)).alias("trips"))
+    top = by_bike.agg(F.min(top_key_struct("trips", "rideable_type")).alias("top"))
+    return top.where(F.col("top").isNotNull()).select(
+        F.col("top.key").alias("rideable_type"), F.col("top.count").alias("trips")
+    )

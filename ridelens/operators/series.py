@@ -95,6 +95,21 @@ def _latest_two(monthly: DataFrame) -> DataFrame:
     )
 
 
+def last_two_months(monthly: DataFrame) -> DataFrame:
+    """The two latest (month, trips) rows with trips, latest first."""
+    return monthly.orderBy(F.desc("month")).limit(2)
+
+
+def nth_latest_month(monthly: DataFrame, offset: int) -> DataFrame:
+    """The (month, trips) row ``offset`` places before the latest month with trips (0 is the latest)."""
+    return monthly.orderBy(F.desc("month")).offset(offset).limit(1)
+
+
+def first_last_month(monthly: DataFrame) -> DataFrame:
+    """(first_trips, last_trips): counts of the earliest and latest months with trips; NULLs when none."""
+    return monthly.agg(F.min_by("trips", "month").alias("first_trips"), F.max_by("trips", "month").alias("last_trips"))
+
+
 def month_over_month(trips: DataFrame, flt: TripFilter = DEFAULT_FILTER) -> DataFrame:
     """Latest month with trips against the previous month with trips; always one row.
 

@@ -131,6 +131,8 @@ def partitioned_table(spark: SparkSession, prefix: str, location: str, schema: T
     """
     name = prefix + hashlib.sha1(location.encode()).hexdigest()[:12]
     if not spark.catalog.tableExists(name):
+        # Creates an empty table only where none exists yet.
+        spark.createDataFrame([], schema).write.mode("ignore").partitionBy(partition_col).parquet(location)
         cols = ", ".join(
             f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != partition_col
         )
@@ -277,6 +279,26 @@ def _one_of_deliveries(delivered) -> F.Column:
     return out
 
 
+def run_batch_pipeline(spark: SparkSession, csv_paths, root: str) -> LoadResult:
+    """Load delivered monthly CSV files through raw, staging and the mart under ``root``.
+
+    The files are landed in ``root/raw`` (a repeated delivery rewrites only
+    its own partition), the current delivery of every landed file name is
+    staged and merged into ``root/mart`` (an empty mart when the folder does
+    not exist yet).
+    Loading the same files again changes nothing.
+    """
+    from ridelens.sources.csv_files import read_monthly_csv
+
+    raw_location = posixpath.join(root, "raw")
+    mart_location = posixpath.join(root, "mart")
+    delivered = read_monthly_csv(spark, csv_paths)
+    land_raw_files(delivered, raw_location)
+    names = [r.source_file for r in delivered.select("source_file").distinct().collect()]
+    landed = read_raw_layer(spark, raw_location).where(F.col("source_file").isin(*names))
+    return merge_deliveries(spark, mart_location, landed, posixpath.join(root, "work"))
+
+
 def load_reconciliation(mart: DataFrame, raw: DataFrame) -> DataFrame:
     """Row counts per delivered file across raw, staging, quarantine and the mart.
 

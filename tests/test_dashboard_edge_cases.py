@@ -141,3 +141,25 @@ def test_trend_needs_sixty_days(trips):
 def test_reversed_range_raises():
     with pytest.raises(ValueError):
         TripFilter(D(2024, 2, 1), D(2024, 1, 1))
+
+
+def test_single_measure_operators_agree_with_headline_figures(trips):
+    from ridelens.operators import measures
+
+    sel = filter_trips(trips, RANGE)
+    assert measures.total_trips(sel).collect()[0][0] == 7
+    assert measures.avg_duration(sel).collect()[0][0] == pytest.approx(735.0)
+    assert measures.member_share(sel).collect()[0][0] == pytest.approx(4 / 7)
+    assert measures.electric_share(sel).collect()[0][0] == pytest.approx(4 / 7)
+    assert measures.weekend_share(sel).collect()[0][0] == pytest.approx(3 / 7)
+    assert [tuple(r) for r in measures.top_bike_type(sel).collect()] == [("classic_bike", 3)]
+    empty = filter_trips(trips, TripFilter(D(2024, 3, 1), D(2024, 3, 31)))
+    assert measures.top_bike_type(empty).count() == 0
+    assert measures.total_trips(empty).collect()[0][0] == 0
+
+
+def test_latest_month_helpers(trips):
+    monthly = series.monthly_totals(trips.where(RANGE.date_predicate()))
+    assert [tuple(r) for r in series.last_two_months(monthly).collect()] == [(D(2024, 4, 1), 3), (D(2024, 2, 1), 2)]
+    assert [tuple(r) for r in series.nth_latest_month(monthly, 1).collect()] == [(D(2024, 2, 1), 2)]
+    assert [tuple(r) for r in series.first_last_month(monthly).collect()] == [(4, 3)]

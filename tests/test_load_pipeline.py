@@ -197,3 +197,15 @@ def test_landing_twice_leaves_raw_layer_unchanged(spark, deliveries, scratch):
     load.land_raw_files(raw, raw_location)
     assert sorted(map(tuple, load.read_raw_layer(spark, raw_location).collect()), key=repr) == once
     assert len(once) == 5
+
+
+def test_batch_pipeline_from_csv_files_is_repeatable(spark, deliveries, scratch):
+    root = posixpath.join(scratch, "layers")
+    load.run_batch_pipeline(spark, list(deliveries), root)
+    load.run_batch_pipeline(spark, list(deliveries), root)
+    assert _day_counts(spark, posixpath.join(root, "mart")) == {
+        dt.date(2024, 1, 31): 2,
+        dt.date(2024, 1, 15): 1,
+        dt.date(2024, 2, 29): 1,
+    }
+    assert load.read_quarantine(spark, posixpath.join(root, "work", "quarantine")).count() == 1
