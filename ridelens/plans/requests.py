@@ -33,27 +33,41 @@ CATEGORY_KEYS = ("member_casual", "rideable_type")
 # ---------------------------------------------------------------- request checks
 
 
-def validate_panel_requests(requests: DataFrame) -> DataFrame:
-    """(request_id, valid, reason, span_days, grain, trend) for every request."""
+def _checks(requests: DataFrame) -> dict:
     span = F.datediff("end_date", "start_date")
     valid = F.col("start_date") <= F.col("end_date")
     derived = F.when(span > MONTHLY_GRAIN_ABOVE_DAYS, F.lit("Monthly")).otherwise(F.lit("Daily"))
-    grain = F.when(valid, F.when(F.col("grain").isin("Daily", "Monthly"), F.col("grain")).otherwise(derived))
-    return requests.select(
-        "request_id",
-        valid.alias("valid"),
-        F.when(~valid, F.lit("start after end")).alias("reason"),
-        span.cast("int").alias("span_days"),
-        grain.alias("grain"),
-        (valid & (span >= TREND_FROM_DAYS)).alias("trend"),
-    )
+    return {
+        "valid": valid,
+        "reason": F.when(~valid, F.lit("start after end")),
+        "span_days": span.cast("int"),
+        "grain": F.when(valid, F.when(F.col("grain").isin("Daily", "Monthly"), F.col("grain")).otherwise(derived)),
+        "trend": valid & (span >= TREND_FROM_DAYS),
+    }
+
+
+def validate_panel_requests(requests: DataFrame) -> DataFrame:
+    """(request_id, valid, reason, span_days, grain, trend) for every request.
+
+    A request is valid when its start is not after its end; its grain is the
+    requested one when that is Daily or Monthly, else Monthly for spans above
+    45 days; it gets a trend from a span of 60 days.
+    """
+    checks = _checks(requests)
+    return requests.select("request_id", *[c.alias(name) for name, c in checks.items()])
 
 
 def served_requests(requests: DataFrame) -> DataFrame:
-    """Valid requests with their resolved grain and trend flag."""
-    checks = validate_panel_requests(requests).where("valid")
-    return requests.select("request_id", "start_date", "end_date", "rider_types", "bike_types").join(
-        checks.select("request_id", "grain", "trend"), "request_id"
+    """Valid requests with their resolved grain and trend flag; the others are rejected."""
+    checks = _checks(requests)
+    return requests.where(checks["valid"]).select(
+        "request_id",
+        "start_date",
+        "end_date",
+        "rider_types",
+        "bike_types",
+        checks["grain"].alias("grain"),
+        checks["trend"].alias("trend"),
     )
 
 
