@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelens.plans import staging
+from ridelens.session import ensure_checkpoint_folder
 from ridelens.schema import MART_COLUMNS, MART_SCHEMA, RAW_SCHEMA, STAGED_COLUMNS
 
 # Staging layer schema: the mart's types for shared columns plus the delivery time.
@@ -230,6 +231,7 @@ def merge_deliveries(spark: SparkSession, mart_location: str, raw: DataFrame, wo
     and skip Parquet row groups of other files, so a load reads only what it
     rewrites.
     """
+    ensure_checkpoint_folder(spark)
     run = posixpath.join(work_location, f"merge-{uuid.uuid4().hex}")
     delivered = [(r.source_file, r.file_modified_at) for r in staging.current_deliveries(raw).collect()]
     names = [name for name, _ in delivered]
@@ -250,12 +252,12 @@ def merge_deliveries(spark: SparkSession, mart_location: str, raw: DataFrame, wo
     days = [r.ride_date for r in changed.select("ride_date").collect()]
 
     kept = mart.where(F.col("ride_date").isin(*days)).where(~F.coalesce(F.col("source_file").isin(*names), F.lit(False)))
-    pending_location = posixpath.join(run, "pending_days")
-    write_partitioned_mart(kept.unionByName(facts), pending_location)
-    pending = read_partitioned_mart(spark, pending_location)
+    # A reliable checkpoint (in the shared checkpoint folder) materialises the
+    # new day contents and cuts the lineage, so the overwrite below never reads
+    # the days it replaces; it writes one file per task, not one per day.
+    pending = clustered_for_mart(kept.unionByName(facts)).checkpoint(eager=True)
 
-    # The staged days are already range-partitioned and ordered; the sort only
-    # restores the order inside each task for the writer.
+    # The sort restores, for the writer, the order each task already holds.
     table_columns = spark.table(table).columns
     (
         pending.sortWithinPartitions(*MART_RANGE_KEYS)

@@ -16,17 +16,31 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def build_session(master: str | None = None, app_name: str = "ridelens", conf: dict | None = None) -> SparkSession:
-    """Return a SparkSession with the package's recommended settings."""
+    """Return a SparkSession with the package's recommended settings.
+
+    ``DataFrame.checkpoint`` writes under the SparkContext's checkpoint
+    folder; it is pointed at ``spark.checkpoint.dir`` when that is set.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ensure_checkpoint_folder(spark)
+    return spark
+
+
+def ensure_checkpoint_folder(spark: SparkSession) -> None:
+    """Use ``spark.checkpoint.dir`` for ``DataFrame.checkpoint`` if no folder is set yet."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

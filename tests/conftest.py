@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from ridelens.session import build_session
+from ridelens.session import build_session, ensure_checkpoint_folder
 
 
 def data_root() -> str:
@@ -21,6 +21,7 @@ def spark():
     session = build_session("local[*]", "ridelens-tests", conf)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        ensure_checkpoint_folder(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
