@@ -128,6 +128,9 @@ def partitioned_table(spark: SparkSession, prefix: str, location: str, schema: T
 
     The catalog table lets jobs overwrite single partitions with Spark's own
     partition overwrite, including partitions that end up with no rows.
+    Dynamic partition overwrite and the file size bound are table options, so
+    an overwrite replaces only the partitions it writes whatever the
+    session's default mode is (``insertInto`` does not pass writer options on).
     Existing partitions are discovered once, when the table is registered.
     """
     name = prefix + hashlib.sha1(location.encode()).hexdigest()[:12]
@@ -140,6 +143,7 @@ def partitioned_table(spark: SparkSession, prefix: str, location: str, schema: T
         part_type = schema[partition_col].dataType.simpleString()
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `{partition_col}` {part_type}) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'dynamic', maxRecordsPerFile '{MAX_RECORDS_PER_FILE}') "
             f"PARTITIONED BY (`{partition_col}`) LOCATION '{location}'"
         )
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
@@ -262,9 +266,7 @@ def merge_deliveries(spark: SparkSession, mart_location: str, raw: DataFrame, wo
     (
         pending.sortWithinPartitions(*MART_RANGE_KEYS)
         .select(*table_columns)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .insertInto(table, overwrite=True)
+        .write.insertInto(table, overwrite=True)
     )
     emptied = [r.ride_date for r in changed.where(F.col("rows_after") == 0).select("ride_date").collect()]
     drop_partitions(spark, table, "ride_date", emptied)

@@ -9,17 +9,14 @@ electric flags follow from the keys and the weekend flag from the date).
 It is stored partitioned by month, a few hundred rows per file. After a
 load, only the days the load changed are recomputed from the mart; the other
 days of the affected months are carried over from the stored rollup. The new
-month contents are staged in a work folder before they replace the stored
-months, so a refresh never overwrites what it is reading and a rerun after a
-stop gives the same rollup. Days left empty disappear with their month's
+month contents are checkpointed in the shared checkpoint folder before they
+replace the stored months, so a refresh never overwrites what it is reading
+and a rerun after a stop gives the same rollup. Days left empty disappear with their month's
 rewrite, and months left empty are dropped.
 """
 
 from __future__ import annotations
 
-import posixpath
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +24,7 @@ from pyspark.sql import types as T
 from ridelens.functions.columns import is_electric, is_member, is_weekend, month_start
 from ridelens.plans import load
 from ridelens.schema import ROLLUP_COLUMNS, ROLLUP_KEYS
+from ridelens.session import ensure_checkpoint_folder
 
 ROLLUP_SCHEMA = T.StructType(
     [
@@ -84,28 +82,34 @@ def read_rollup(spark: SparkSession, location: str) -> DataFrame:
 
 
 def refresh_rollup(
-    spark: SparkSession, rollup_location: str, mart: DataFrame, result: load.LoadResult, work_location: str
+    spark: SparkSession, rollup_location: str, mart: DataFrame, result: load.LoadResult
 ) -> None:
-    """Bring the stored rollup up to date with a mart after a load."""
+    """Bring the stored rollup up to date with a mart after a load.
+
+    The changed days (bounded by the calendar) pass through the driver as a
+    literal list, so both the mart scan and the rollup scan prune to the
+    partitions they touch.
+    """
+    days = [r.ride_date for r in result.changed_days.select("ride_date").collect()]
+    if not days:
+        return
+    ensure_checkpoint_folder(spark)
+    months = sorted({d.replace(day=1) for d in days})
     table = load.partitioned_table(spark, "ridelens_rollup_", rollup_location, STORED_SCHEMA, "month")
-    changed = result.changed_days.select("ride_date")
-    months = changed.select(month_start().alias("month")).distinct()
     kept = (
         spark.table(table)
-        .join(months, "month", "left_semi")
-        .join(changed, "ride_date", "left_anti")
+        .where(F.col("month").isin(*months))
+        .where(~F.col("ride_date").isin(*days))
         .select(*ROLLUP_COLUMNS)
     )
-    fresh = daily_rollup(mart.join(changed, "ride_date", "left_semi"))
-    staged_location = posixpath.join(work_location, f"rollup-months-{uuid.uuid4().hex}")
-    store_rollup(kept.unionByName(fresh), staged_location)
-    staged = spark.read.schema(STORED_SCHEMA).parquet(staged_location)
+    fresh = daily_rollup(mart.where(F.col("ride_date").isin(*days)))
+    # The checkpoint materialises the new month contents and cuts the
+    # lineage, so the overwrite never reads the months it replaces.
+    staged = _by_month(kept.unionByName(fresh)).checkpoint(eager=True)
     (
         staged.select(*spark.table(table).columns)
-        .repartition("month")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(table, overwrite=True)
+        .write.insertInto(table, overwrite=True)
     )
-    emptied = [r.month for r in months.join(staged.select("month").distinct(), "month", "left_anti").collect()]
-    load.drop_partitions(spark, table, "month", emptied)
+    filled = {r.month for r in staged.select("month").distinct().collect()}
+    load.drop_partitions(spark, table, "month", [m for m in months if m not in filled])
     spark.catalog.refreshTable(table)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ridelens.plans import journal, load, rollup, staging
 from ridelens.schema import CSV_FIELDS
 from ridelens.sources.csv_files import read_monthly_csv
-from tests.fixtures import EDGE_TRIPS, mart_frame
+from tests.fixtures import EDGE_TRIPS, mart_frame, mart_rows
+from ridelens.schema import MART_SCHEMA
 
 HEADER = ",".join(CSV_FIELDS)
 
@@ -144,7 +145,40 @@ def test_rollup_refresh_equals_rollup_of_merged_mart(spark, deliveries, scratch)
     rollup.store_rollup(rollup.daily_rollup(load.read_partitioned_mart(spark, mart_location)), rollup_location)
     result = load.merge_deliveries(spark, mart_location, read_monthly_csv(spark, list(deliveries)), scratch)
     mart = load.read_partitioned_mart(spark, mart_location)
-    rollup.refresh_rollup(spark, rollup_location, mart, result, scratch)
+    rollup.refresh_rollup(spark, rollup_location, mart, result)
+    got = sorted(map(tuple, rollup.read_rollup(spark, rollup_location).collect()), key=repr)
+    want = sorted(map(tuple, rollup.daily_rollup(mart).collect()), key=repr)
+    assert got == want
+
+
+@pytest.fixture
+def static_overwrite(spark):
+    """The session's default partition overwrite mode set to static for one test."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "static")
+    yield spark
+    spark.conf.set(key, before)
+
+
+def test_merge_and_rollup_refresh_keep_untouched_partitions_in_a_static_session(static_overwrite, deliveries, scratch):
+    spark = static_overwrite
+    mart_location = posixpath.join(scratch, "mart")
+    rollup_location = posixpath.join(scratch, "rollup")
+    older = spark.createDataFrame(mart_rows(EDGE_TRIPS, "trips_2023_older.csv"), MART_SCHEMA)
+    load.write_partitioned_mart(older, mart_location)
+    before = _day_counts(spark, mart_location)
+    rollup.store_rollup(rollup.daily_rollup(load.read_partitioned_mart(spark, mart_location)), rollup_location)
+
+    result = load.merge_deliveries(spark, mart_location, read_monthly_csv(spark, list(deliveries)), scratch)
+    changed = {r.ride_date for r in result.changed_days.collect()}
+    after = _day_counts(spark, mart_location)
+    assert changed and set(before) - changed
+    assert {d: n for d, n in after.items() if d not in changed} == {d: n for d, n in before.items() if d not in changed}
+    assert sum(after.values()) == sum(before.values()) + 4
+
+    mart = load.read_partitioned_mart(spark, mart_location)
+    rollup.refresh_rollup(spark, rollup_location, mart, result)
     got = sorted(map(tuple, rollup.read_rollup(spark, rollup_location).collect()), key=repr)
     want = sorted(map(tuple, rollup.daily_rollup(mart).collect()), key=repr)
     assert got == want
