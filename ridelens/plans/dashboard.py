@@ -220,6 +220,23 @@ def station_kpis(sel: DataFrame) -> DataFrame:
     return by_station.select("start_station_name", "trips", r[0], r[1], r[2])
 
 
+def station_flows(sel: DataFrame) -> DataFrame:
+    """Trips per (start station, end station) pair with both names known.
+
+    Per pair: trips, member trips and the mean of known durations, busiest
+    pair first (ties by start then end name). One aggregation, combined in
+    every task before the shuffle, so a pair holding a large share of all
+    trips is never gathered row by row.
+    """
+    known = sel.where(F.col("start_station_name").isNotNull() & F.col("end_station_name").isNotNull())
+    flows = known.groupBy("start_station_name", "end_station_name").agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.sum(is_member()).cast("long").alias("member_trips"),
+        F.avg("ride_duration_sec").alias("avg_duration_sec"),
+    )
+    return flows.orderBy(F.desc("trip_count"), "start_station_name", "end_station_name")
+
+
 def trip_day_attributes(trips: DataFrame) -> DataFrame:
     """Every trip with calendar and category flags and its duration in minutes."""
     return trips.select(
@@ -343,6 +360,10 @@ def station_kpis_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return station_kpis(_default(spark, folder))
 
 
+def station_flows_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return station_flows(_default(spark, folder))
+
+
 def trip_day_attributes_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return trip_day_attributes(_mart(spark, folder))
 

@@ -164,3 +164,7 @@ def category_value_audit_from_tables(spark: SparkSession, folder: str) -> DataFr
 
 def mart_partition_inventory_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return quality.mart_partition_inventory(read_ride_mart(spark, folder))
+
+
+def duration_profile_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duration_profile(read_ride_mart(spark, folder))

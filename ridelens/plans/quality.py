@@ -79,3 +79,42 @@ def mart_partition_inventory(mart: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("source_file")).alias("source_files"),
         F.count_if(F.col("ride_duration_sec").isNull()).alias("null_durations"),
     )
+
+
+# Quantiles of known durations reported per month, and the sketch accuracy:
+# a reported quantile's rank is within 1/DURATION_QUANTILE_ACCURACY of the
+# month's known durations of the exact rank.
+DURATION_QUANTILES = (0.25, 0.5, 0.75, 0.99)
+DURATION_QUANTILE_ACCURACY = 10_000
+ONE_DAY_SEC = 86_400
+
+
+def duration_profile(mart: DataFrame) -> DataFrame:
+    """Per month of the mart: how durations are spread, to size an outlier rule.
+
+    Exact counts of trips, unknown, zero, negative and over-one-day
+    durations, and quartiles plus the 99th percentile of known durations.
+    The quantiles come from a bounded-memory sketch merged across tasks
+    (``percentile_approx``), so no task ever holds a whole month's values;
+    each is an actual duration of the month.
+    """
+    d = F.col("ride_duration_sec")
+    quantiles = F.percentile_approx(d, list(DURATION_QUANTILES), DURATION_QUANTILE_ACCURACY)
+    per_month = mart.groupBy(month_start().alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(d).alias("known_durations"),
+        F.count_if(d == 0).alias("zero_durations"),
+        F.count_if(d < 0).alias("negative_durations"),
+        F.count_if(d > ONE_DAY_SEC).alias("over_one_day"),
+        quantiles.alias("q"),
+    )
+    names = ("p25_sec", "median_sec", "p75_sec", "p99_sec")
+    return per_month.select(
+        "month",
+        "trips",
+        (F.col("trips") - F.col("known_durations")).alias("unknown_durations"),
+        "zero_durations",
+        "negative_durations",
+        "over_one_day",
+        *[F.col("q").getItem(i).alias(name) for i, name in enumerate(names)],
+    )
