@@ -324,6 +324,35 @@ def insight_bullets_per_request(trips: DataFrame, requests: DataFrame) -> DataFr
     return dashboard.bullet_sentences(frame, ["request_id"])
 
 
+# ---------------------------------------------------------------- one run per distinct selection
+
+# The request columns a panel's answer depends on; requests equal in all of
+# them get the same rows.
+SELECTION_COLUMNS = ("start_date", "end_date", "grain", "rider_types", "bike_types")
+
+
+def once_per_selection(panel, trips: DataFrame, requests: DataFrame, *args) -> DataFrame:
+    """Run ``panel(trips, requests, *args)`` once per distinct selection and give every request its rows.
+
+    Saved requests often repeat a filter state. The lowest request id of
+    each distinct selection stands for it; the panel runs over these
+    representatives only, and its rows are then copied to every request with
+    the same selection (an equi-join on the representative id). The key is
+    the selection as JSON text, which keeps NULL apart from an empty list
+    and compares values exactly.
+    """
+    selection = F.to_json(F.struct(*SELECTION_COLUMNS))
+    tagged = requests.select(
+        "*", F.min("request_id").over(Window.partitionBy(selection)).alias("representative")
+    )
+    representatives = tagged.where(F.col("request_id") == F.col("representative")).drop("representative")
+    out = panel(trips, representatives, *args)
+    members = tagged.select("request_id", "representative")
+    return members.join(out.withColumnRenamed("request_id", "representative"), "representative").select(
+        *out.columns
+    )
+
+
 # ---------------------------------------------------------------- table-level jobs
 
 
@@ -336,40 +365,40 @@ def validate_panel_requests_from_tables(spark: SparkSession, folder: str) -> Dat
 
 
 def kpi_summary_per_request_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi_summary_per_request(*_inputs(spark, folder)).drop("weekend_trips")
+    return once_per_selection(kpi_summary_per_request, *_inputs(spark, folder)).drop("weekend_trips")
 
 
 def kpi_cards_per_request_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return kpi_cards_per_request(*_inputs(spark, folder))
+    return once_per_selection(kpi_cards_per_request, *_inputs(spark, folder))
 
 
 def month_over_month_per_request_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return month_over_month_per_request(*_inputs(spark, folder))
+    return once_per_selection(month_over_month_per_request, *_inputs(spark, folder))
 
 
 def trips_by_rider_type_per_request_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return trips_by_rider_type_per_request(*_inputs(spark, folder))
+    return once_per_selection(trips_by_rider_type_per_request, *_inputs(spark, folder))
 
 
 def trips_over_time_per_request_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return trips_over_time_per_request(*_inputs(spark, folder))
+    return once_per_selection(trips_over_time_per_request, *_inputs(spark, folder))
 
 
 def bike_mix_per_request_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return bike_mix_per_request(*_inputs(spark, folder))
+    return once_per_selection(bike_mix_per_request, *_inputs(spark, folder))
 
 
 def weekday_weekend_per_request_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return weekday_weekend_per_request(*_inputs(spark, folder))
+    return once_per_selection(weekday_weekend_per_request, *_inputs(spark, folder))
 
 
 def top_start_stations_per_request_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return top_start_stations_per_request(*_inputs(spark, folder))
+    return once_per_selection(top_start_stations_per_request, *_inputs(spark, folder))
 
 
 def overall_trend_per_request_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return overall_trend_per_request(*_inputs(spark, folder))
+    return once_per_selection(overall_trend_per_request, *_inputs(spark, folder))
 
 
 def insight_bullets_per_request_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return insight_bullets_per_request(*_inputs(spark, folder))
+    return once_per_selection(insight_bullets_per_request, *_inputs(spark, folder))

@@ -51,3 +51,21 @@ def test_kpis_per_request_match_direct_filtering(spark, trips, reqs):
         for a, b in zip(got[i + 1][1:], want[1:]):
             assert (a is None and b is None) or a == b or abs(a - b) < 1e-9
     mart.unpersist()
+
+
+def test_repeated_selections_get_the_rows_of_one_run(spark):
+    trips = [
+        (DAY0, "member", "classic_bike", "A St", 300),
+        (DAY0 + dt.timedelta(days=3), "casual", "electric_bike", "B St", 600),
+        (DAY0 + dt.timedelta(days=3), None, "electric_bike", None, None),
+    ]
+    mart = mart_frame(spark, trips)
+    # Requests 1 and 3 repeat one selection; 2 differs from them only by an
+    # empty rider list (no condition) instead of NULL (known riders only).
+    reqs = [(0, 10, None, None), (0, 10, [], None), (0, 10, None, None), (0, -1, None, None)]
+    frame = request_frame(spark, reqs)
+    once = requests.once_per_selection(requests.kpi_summary_per_request, mart, frame)
+    direct = requests.kpi_summary_per_request(mart, frame)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, direct.collect()))
+    got = {r.request_id: r.trips for r in once.collect()}
+    assert got == {1: 2, 2: 3, 3: 2}
