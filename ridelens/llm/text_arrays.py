@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -29,7 +30,7 @@ BATCH_BYTES = 4 << 20
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of about ``limit`` text bytes; one text is never cut."""
-    sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch[column]), 0)).astype(np.int64)
+    sizes = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0)).astype(np.int64)
     pieces = np.cumsum(sizes) // limit
     cuts = [0, *(np.flatnonzero(np.diff(pieces)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:], strict=False):
@@ -41,7 +42,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts back to back, and the offsets of the texts; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pa.compute.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if len(texts) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = texts.buffers()
@@ -100,10 +101,15 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * powers(len(sums), inverse=True)[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and each text's first position among them (one entry more than texts)."""
-    starts, ends, first = words(raw, offsets)
-    return span_hashes(running_hash(raw), starts, ends), first
+def word_hashes(batch: pa.RecordBatch, column: str = "text", slice_bytes: int = 1 << 19) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a batch with ASCII letters in lower case, and each row's number of words."""
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for part in text_slices(batch, column, slice_bytes):
+        raw, offsets = text_bytes(part[column])
+        starts, ends, first = words(raw, offsets)
+        hashes.append(span_hashes(running_hash(ASCII_LOWER[raw]), starts, ends))
+        counts.append(np.diff(first))
+    return np.concatenate(hashes), np.concatenate(counts)
 
 
 def chain(hashes: np.ndarray, n: int) -> np.ndarray:
