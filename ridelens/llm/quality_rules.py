@@ -101,13 +101,15 @@ def judge_documents(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST, min_kept
     table gives an empty result.
     """
     lost = common_line_chars(docs, max_docs).withColumnRenamed("doc_id", "_lost")
+    # One comparison over both sides of the join: a separate condition on base_failed would be pushed
+    # down through the steps of text_rules and repeat their expressions at every level.
+    needed = F.when(F.col("base_failed"), F.col("word_chars") + 1).otherwise(F.col("word_chars") * min_kept_share)
     return (
         text_rules(docs)
         .join(lost, F.col("doc_id").eqNullSafe(F.col("_lost")), "left")
         .drop("_lost")
         .withColumn("removed_chars", F.coalesce("removed_chars", F.lit(0)))
-        .withColumn("kept", ~F.col("base_failed")
-                    & (F.col("word_chars") - F.col("removed_chars") >= F.col("word_chars") * min_kept_share))
+        .withColumn("kept", F.col("word_chars") - F.col("removed_chars") >= needed)
     )
 
 
