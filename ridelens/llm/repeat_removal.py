@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ridelens.llm.corpus_counts import block_totals, count_over_corpus, pack_blocks, unpack_docs
 from ridelens.llm.phrase_parse import LENGTH, parse
 from ridelens.llm.tables import read_documents
-from ridelens.llm.text_arrays import running_hash, span_hashes
+from ridelens.llm.text_arrays import mix, running_hash, span_hashes
 
 # Phrases of a trigger found in more places are dealt out stretch by stretch instead of by trigger.
 COMMON = 20_000
@@ -59,7 +59,9 @@ def repeated_phrases(docs: pa.RecordBatch, totals: np.ndarray, hashes: np.ndarra
         phrase = [raw[a:b] for a, b in zip(at.tolist(), (at + stretches + LENGTH - 1).tolist(), strict=True)]
         found.append(pd.DataFrame({"id": ids[row], "row": row, "start": start, "stretches": stretches, "key": key, "same": same, "phrase": phrase}))
     out = pd.concat(found[1:] or found, ignore_index=True).sort_values(["id", "row", "start"], ignore_index=True)
-    out.loc[out.duplicated("same"), "phrase"] = None
+    later = out.duplicated("same")
+    out.loc[later, "phrase"] = None
+    out.loc[later, "key"] = mix(np.flatnonzero(later).astype(np.uint64))  # settled, so any task can report them
     return out.drop(columns="same")
 
 
