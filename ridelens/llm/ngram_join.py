@@ -25,6 +25,10 @@ from ridelens.llm.text_arrays import chain, mix, word_hashes
 MAX_MATCHES = 8
 COMPARE_COST = 50  # a full comparison against one entry of a shingle's document list
 LEADERS = 3
+# Counting by the upper 44 bits of a hash halves what is sent. Shingles that share them share one count,
+# which can only be too high, so none is taken for unique that is not, and the order stays the same everywhere.
+COUNTED_BITS = np.uint64((1 << 64) - (1 << 20))
+FEW_PAIRS = 500_000
 
 
 class Shingles:
@@ -44,6 +48,9 @@ class Shingles:
         pairs = np.unique(np.concatenate(of) * max(1, len(self.hashes)) + place)
         self.doc, self.place = np.divmod(pairs, max(1, len(self.hashes)))
         self.sizes = np.bincount(self.doc, minlength=len(counts))
+        cells = self.hashes & COUNTED_BITS
+        new = np.diff(cells, prepend=np.uint64(1)) != 0
+        self.cells, self.cell = cells[new], np.cumsum(new) - 1  # the cells, and the one of each hash
 
 
 def search_depth(costs: np.ndarray, first: int) -> int:
@@ -67,14 +74,14 @@ def shingle_documents(docs: DataFrame, shingle_words: int, percent: int) -> Data
 
     def items(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         found = Shingles(texts, shingle_words)
-        return found.hashes, np.bincount(found.place, minlength=len(found.hashes))[None]
+        return found.cells, np.bincount(found.cell[found.place], minlength=len(found.cells))[None]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 texts = unpack_docs(row["docs"])
                 found = Shingles(texts, shingle_words)
-                common = block_totals(row["answers"], 1)[0].astype(np.int64)[found.place]
+                common = block_totals(row["answers"], 1)[0].astype(np.int64)[found.cell[found.place]]
                 order = np.lexsort((found.place, common, found.doc))
                 hashes, common = found.hashes[found.place[order]], common[order]
                 rows = []
@@ -96,7 +103,10 @@ def shingle_documents(docs: DataFrame, shingle_words: int, percent: int) -> Data
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs a, b whose whole shingle sets are similar enough."""
+    """The pairs a, b whose whole shingle sets are similar enough. ``pairs`` is a stored table."""
+    if pairs.count() <= FEW_PAIRS:  # two ids each, a few megabytes: only the sets that they name then move
+        few = F.broadcast(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+        sets = sets.join(few, "doc_id", "left_semi")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -105,11 +115,12 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def pairs_with_leaders(early: DataFrame) -> DataFrame:
-    """Pair the documents of each shingle's list with the same few of them."""
+    """Pair each document with the one that it meets most among the same few of each shingle's list."""
     ids = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(1, LEADERS)]
     leaders = early.groupBy("shingle").agg(F.count("*").alias("n"), F.array_distinct(F.array(F.min("doc_id"), *ids)).alias("leaders"))
     pairs = early.join(leaders.filter("n > 1"), "shingle").select("doc_id", F.explode("leaders").alias("leader")).filter("doc_id <> leader")
-    return pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+    best = pairs.groupBy("doc_id", "leader").count().groupBy("doc_id").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
+    return best.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
 def candidates(early: DataFrame) -> DataFrame:
@@ -150,14 +161,14 @@ def link_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
     early = sets.select("doc_id", "matches", "n_shingles", F.explode("early").alias("at"), "shingles").select(
         "doc_id", "matches", F.get("shingles", F.col("at")).alias("shingle"),
         F.greatest(F.lit(1), F.col("at") - start + 1).cast("int").alias("level"))
-    ties = similar(pairs_with_leaders(early), sets, percent).checkpoint()
+    ties = similar(pairs_with_leaders(early).checkpoint(), sets, percent).checkpoint()
     groups = connected_components(ties)
 
     placed = early.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     apart = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     placed = placed.join(apart.select("shingle"), "shingle").checkpoint()
-    more = similar(candidates(placed), sets, percent).checkpoint()
+    more = similar(candidates(placed).checkpoint(), sets, percent).checkpoint()
     if not more.isEmpty():
         groups = connected_components(more.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
