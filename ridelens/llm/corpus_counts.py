@@ -22,6 +22,7 @@ from ridelens.llm.text_arrays import text_slices
 
 BLOCK_BYTES = 8 << 20
 CODEC = "zstd"
+TEXT_LEVEL = 6  # blocks are stored and moved several times, so a smaller form pays
 
 # The items of a block: their sorted, distinct hashes, and one row of counts for each kind of total.
 Items = tuple[np.ndarray, np.ndarray]
@@ -51,7 +52,7 @@ def pack_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch, limit=block_bytes):
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression=CODEC)) as out:
+                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec(CODEC, TEXT_LEVEL))) as out:
                     out.write_batch(part)
                 yield pa.RecordBatch.from_pydict({"block": [number], "docs": [sink.getvalue().to_pybytes()]})
                 number += 1

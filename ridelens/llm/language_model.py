@@ -24,6 +24,7 @@ from ridelens.llm.text_arrays import mix, word_hashes
 FOLDS = 10
 HELD_OUT, DELETED = 0, 1
 END = np.uint64(0x2545F4914F6CDD1C)
+PAIR_BITS = np.uint64((1 << 64) - (1 << 16))  # enough to tell pairs apart, and shorter to send
 BUCKETS = 16
 STEPS = 8  # probabilities are grouped by eighths of a doubling when weights are learnt
 FLOOR = 48 * STEPS
@@ -49,7 +50,7 @@ class Tokens:
         tokens &= ~np.uint64(1)
         # The token before a text's first one is the end of the text before, which stands for any start.
         before = np.concatenate([np.array([END & ~np.uint64(1)]), tokens[:-1]]) if len(tokens) else tokens
-        pairs = mix(before * np.uint64(3) + tokens) | np.uint64(1)
+        pairs = mix(before * np.uint64(3) + tokens) & PAIR_BITS | np.uint64(1)
         self.fold = folds(docs["doc_id"])[self.doc]
         self.hashes, place = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)
         self.single, self.pair = place[: len(tokens)], place[len(tokens) :]

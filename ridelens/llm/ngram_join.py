@@ -24,7 +24,7 @@ from ridelens.llm.text_arrays import chain, mix, word_hashes
 
 MAX_MATCHES = 8
 COMPARE_COST = 50  # a full comparison against one entry of a shingle's document list
-LEADERS = 3
+LEADERS = (1, 8, 64)  # of each shingle's list, round by round
 # Counting by the upper 44 bits of a hash halves what is sent. Shingles that share them share one count,
 # which can only be too high, so none is taken for unique that is not, and the order stays the same everywhere.
 COUNTED_BITS = np.uint64((1 << 64) - (1 << 20))
@@ -83,15 +83,22 @@ def shingle_documents(docs: DataFrame, shingle_words: int, percent: int) -> Data
                 found = Shingles(texts, shingle_words)
                 common = block_totals(row["answers"], 1)[0].astype(np.int64)[found.cell[found.place]]
                 order = np.lexsort((found.place, common, found.doc))
-                hashes, common = found.hashes[found.place[order]], common[order]
+                hashes, others, sizes = found.hashes[found.place[order]], common[order] - 1, found.sizes
+                sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + np.uint64(k)))]) for k in (1, 2)]
+                ends = np.cumsum(sizes)
+                sums = [(x[ends] - x[ends - sizes]).view(np.int64).tolist() for x in sums]
+                firsts = sizes + percent * -sizes // 100 + 1  # size - ceil(size * percent / 100) + 1
+                known = np.concatenate([[0], np.cumsum(others > 0)])
+                shared = known[np.minimum(ends - sizes + firsts, ends)] > known[ends - sizes]
                 rows = []
-                for size, end in zip(found.sizes.tolist(), np.cumsum(found.sizes).tolist(), strict=True):
-                    own, others = hashes[end - size : end], common[end - size : end] - 1
-                    sums = [int(mix(own + np.uint64(k)).sum()) - (1 << 63) for k in (1, 2)]
-                    first = size + percent * -size // 100 + 1  # size - ceil(size * percent / 100) + 1
-                    depth = search_depth(others, first) if size else 0
-                    early = np.flatnonzero(others[: first + depth - 1] > 0) if size else others
-                    rows.append((size, *sums, *((own.view(np.int64), early.astype(np.int32), depth) if len(early) else (None,) * 3)))
+                for size, end, first, some, *own in zip(sizes.tolist(), ends.tolist(), firsts.tolist(), shared.tolist(), *sums, strict=True):
+                    if not some:
+                        rows.append((size, *own, None, None, None))
+                        continue
+                    costs = others[end - size : end]
+                    depth = search_depth(costs, first)
+                    early = np.flatnonzero(costs[: first + depth - 1] > 0).astype(np.int32)
+                    rows.append((size, *own, hashes[end - size : end].view(np.int64), early, depth))
                 columns = zip(*rows, strict=True)
                 types = pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32()
                 names = ["doc_id", "n_shingles", "sum1", "sum2", "shingles", "early", "matches"]
@@ -114,13 +121,24 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(shared * 100 >= union * percent).select("a", "b")
 
 
-def pairs_with_leaders(early: DataFrame) -> DataFrame:
-    """Pair each document with the one that it meets most among the same few of each shingle's list."""
-    ids = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(1, LEADERS)]
-    leaders = early.groupBy("shingle").agg(F.count("*").alias("n"), F.array_distinct(F.array(F.min("doc_id"), *ids)).alias("leaders"))
-    pairs = early.join(leaders.filter("n > 1"), "shingle").select("doc_id", F.explode("leaders").alias("leader")).filter("doc_id <> leader")
-    best = pairs.groupBy("doc_id", "leader").count().groupBy("doc_id").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-    return best.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+def pairs_with_leaders(placed: DataFrame, leaders: int, salt: int) -> DataFrame:
+    """Pair the documents of each shingle's list with about ``leaders`` of them that are in other components."""
+    listed = placed.join(placed.groupBy("shingle").count(), "shingle")
+    place = F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1 << 30)) / (1 << 30)
+    chosen = listed.filter(place * F.col("count") < leaders).select(
+        "shingle", F.col("doc_id").alias("leader"), F.col("component").alias("other"))
+    pairs = listed.join(chosen, "shingle").filter("component <> other")
+    return pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+
+
+def lists_apart(early: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Early shingles with each document's component, without lists whose documents are all in one."""
+    placed = early.withColumn("component", F.col("doc_id"))
+    if groups is not None:
+        placed = early.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id"))
+    apart = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    return placed.join(apart.select("shingle"), "shingle").checkpoint()
 
 
 def candidates(early: DataFrame) -> DataFrame:
@@ -149,8 +167,9 @@ def link_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
     doc_id has no component.
 
     Copies are compared once. Large groups of near copies are first tied
-    together by comparing them with a few leaders of each shingle's list; only
-    documents still apart are then compared with each other.
+    together by comparing them with leaders of each shingle's list, more of them
+    for the fewer documents left over; all that are still apart are then compared
+    with each other.
     """
     rows = shingle_documents(docs, shingle_words, percent)
     alike = ["n_shingles", "sum1", "sum2"]
@@ -161,16 +180,14 @@ def link_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
     early = sets.select("doc_id", "matches", "n_shingles", F.explode("early").alias("at"), "shingles").select(
         "doc_id", "matches", F.get("shingles", F.col("at")).alias("shingle"),
         F.greatest(F.lit(1), F.col("at") - start + 1).cast("int").alias("level"))
-    ties = similar(pairs_with_leaders(early).checkpoint(), sets, percent).checkpoint()
-    groups = connected_components(ties)
-
-    placed = early.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    apart = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    placed = placed.join(apart.select("shingle"), "shingle").checkpoint()
-    more = similar(candidates(placed).checkpoint(), sets, percent).checkpoint()
-    if not more.isEmpty():
-        groups = connected_components(more.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    groups = None
+    for salt, leaders in enumerate([*LEADERS, None]):
+        placed = lists_apart(early, groups)
+        pairs = pairs_with_leaders(placed, leaders, salt) if leaders else candidates(placed)
+        links = similar(pairs.checkpoint(), sets, percent)
+        if groups is not None:
+            links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        groups = connected_components(links)
 
     members = classes.join(groups, F.col("first_id") == F.col("node"), "left").select(
         *[F.col(c).alias(f"_{c}") for c in alike], F.coalesce("component", "first_id").alias("component_id"))
