@@ -122,7 +122,8 @@ def resume_interrupted_load(
 
     ``raw`` holds delivered rows (raw layer schema). The pending list is
     written to the work folder first, so the journal entries written later
-    cannot change which deliveries this run handles.
+    cannot change which deliveries this run handles. A delivery whose rows
+    have not landed yet gets no entry and stays pending.
     """
     run = uuid.uuid4().hex
     pending_location = posixpath.join(work_location, f"pending-{run}")
@@ -132,12 +133,14 @@ def resume_interrupted_load(
     counts_location = posixpath.join(work_location, f"pending-counts-{run}")
     delivery_row_counts(pending, raw).write.parquet(counts_location)
 
-    write_journal_entries(_entries(pending, "started"), journal_location)
+    landed = spark.read.parquet(counts_location).where(F.col("staged_rows") + F.col("quarantined_rows") > 0)
+    loaded = pending.join(landed, ["file_name", "file_modified_at"], "left_semi")
+    write_journal_entries(_entries(loaded, "started"), journal_location)
     to_load = raw.join(
         pending.select(F.col("file_name").alias("source_file"), "file_modified_at"),
         ["source_file", "file_modified_at"],
         "left_semi",
     )
     load.merge_deliveries(spark, mart_location, to_load, work_location)
-    write_journal_entries(_entries(pending, "committed"), journal_location)
+    write_journal_entries(_entries(loaded, "committed"), journal_location)
     return spark.read.parquet(counts_location)

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -83,7 +84,7 @@ def read_raw_layer(spark: SparkSession, raw_location: str) -> DataFrame:
 def stage_deliveries(raw: DataFrame, staging_location: str, quarantine_location: str) -> None:
     """Write staged rows and the quarantine table for the deliveries in ``raw``."""
     _overwrite_partitions(staging.staged_rows(raw), staging_location, ["source_file", "file_modified_at"])
-    _overwrite_partitions(staging.quarantined_rows(raw), quarantine_location, ["source_file"])
+    _overwrite_partitions(staging.quarantined_rows(raw), quarantine_location, ["source_file", "file_modified_at"])
 
 
 def read_staging_layer(spark: SparkSession, staging_location: str) -> DataFrame:
@@ -131,7 +132,7 @@ def partitioned_table(spark: SparkSession, prefix: str, location: str, schema: T
     Dynamic partition overwrite and the file size bound are table options, so
     an overwrite replaces only the partitions it writes whatever the
     session's default mode is (``insertInto`` does not pass writer options on).
-    Existing partitions are discovered once, when the table is registered.
+    Partitions are looked up on every call, as other sessions add some too.
     """
     name = prefix + hashlib.sha1(location.encode()).hexdigest()[:12]
     if not spark.catalog.tableExists(name):
@@ -146,7 +147,7 @@ def partitioned_table(spark: SparkSession, prefix: str, location: str, schema: T
             f"OPTIONS (partitionOverwriteMode 'dynamic', maxRecordsPerFile '{MAX_RECORDS_PER_FILE}') "
             f"PARTITIONED BY (`{partition_col}`) LOCATION '{location}'"
         )
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return name
 
 
@@ -184,16 +185,18 @@ def days_to_rewrite(mart: DataFrame, raw: DataFrame, facts: DataFrame | None = N
     A day changes when it holds a row of a delivered file (which is
     replaced) or receives a new fact row. Counts are per-day aggregates, so
     the final join is between small tables. When the delivered file
-    ``names`` are given, they become a literal filter that Parquet pushes
-    down and uses to skip row groups of other files.
+    ``names`` are given, the days are found first, by a filter on the file
+    that reaches the Parquet scan, and only their partitions are counted.
     """
     facts = staging.build_fact_trips(raw) if facts is None else facts
     if names is None:
         old = mart.select("ride_date", "source_file").join(delivered_names(raw), "source_file", "left")
         replaced_flag = F.col("replaced")
     else:
-        old = mart.select("ride_date", "source_file")
         replaced_flag = F.when(F.col("source_file").isin(*names), F.lit(True))
+        touched = mart.where(F.col("source_file").isin(*names)).select("ride_date").union(facts.select("ride_date"))
+        days = [r.ride_date for r in touched.distinct().collect()]
+        old = mart.where(F.col("ride_date").isin(*days)).select("ride_date", "source_file")
     before = old.groupBy("ride_date").agg(
         F.count(F.lit(1)).alias("rows_before"), F.count(replaced_flag).alias("replaced_rows")
     )
@@ -220,6 +223,41 @@ class LoadResult:
     emptied_days: list
 
 
+def _plan_location(table: str, work_location: str) -> str:
+    return posixpath.join(work_location, f"overwrite-{table}")
+
+
+def _write_plan(spark: SparkSession, table: str, work_location: str, contents: str | None, emptied: list) -> None:
+    """Append the overwrite that is due, or with no contents that none is."""
+    row = [(time.time_ns(), contents, emptied)]
+    plan = spark.createDataFrame(row, "at bigint, contents string, emptied array<date>")
+    plan.coalesce(1).write.mode("append").parquet(_plan_location(table, work_location))
+
+
+def finish_overwrite(spark: SparkSession, table: str, work_location: str) -> None:
+    """Carry out the latest stored overwrite of ``table``, if it has not ended.
+
+    Spark removes a day's old files before it moves the new ones in. A merge
+    that stops in between leaves its day contents and this plan behind, and
+    the next merge with the same work folder completes it before anything else.
+    """
+    location = _plan_location(table, work_location)
+    spark.createDataFrame([], "at bigint, contents string, emptied array<date>").write.mode("ignore").parquet(location)
+    plan = spark.read.parquet(location).orderBy(F.desc("at")).first()
+    if plan is None or plan.contents is None:
+        return
+    # The sort restores, for the writer, the order each task already holds.
+    (
+        spark.read.schema(MART_SCHEMA).parquet(plan.contents)
+        .sortWithinPartitions(*MART_RANGE_KEYS)
+        .select(*spark.table(table).columns)
+        .write.insertInto(table, overwrite=True)
+    )
+    drop_partitions(spark, table, "ride_date", plan.emptied)
+    spark.catalog.refreshTable(table)
+    _write_plan(spark, table, work_location, None, [])
+
+
 def merge_deliveries(spark: SparkSession, mart_location: str, raw: DataFrame, work_location: str) -> LoadResult:
     """Merge the current deliveries in ``raw`` into the mart at ``mart_location``.
 
@@ -249,6 +287,7 @@ def merge_deliveries(spark: SparkSession, mart_location: str, raw: DataFrame, wo
     facts = staging.fact_rows(staged)
 
     table = mart_table(spark, mart_location)
+    finish_overwrite(spark, table, work_location)
     mart = spark.table(table).select(*MART_COLUMNS)
     changed_location = posixpath.join(run, "changed_days")
     days_to_rewrite(mart, current, facts, names).write.parquet(changed_location)
@@ -256,21 +295,12 @@ def merge_deliveries(spark: SparkSession, mart_location: str, raw: DataFrame, wo
     days = [r.ride_date for r in changed.select("ride_date").collect()]
 
     kept = mart.where(F.col("ride_date").isin(*days)).where(~F.coalesce(F.col("source_file").isin(*names), F.lit(False)))
-    # A reliable checkpoint (in the shared checkpoint folder) materialises the
-    # new day contents and cuts the lineage, so the overwrite below never reads
-    # the days it replaces; it writes one file per task, not one per day.
-    pending = clustered_for_mart(kept.unionByName(facts)).checkpoint(eager=True)
-
-    # The sort restores, for the writer, the order each task already holds.
-    table_columns = spark.table(table).columns
-    (
-        pending.sortWithinPartitions(*MART_RANGE_KEYS)
-        .select(*table_columns)
-        .write.insertInto(table, overwrite=True)
-    )
+    # The new day contents are stored first, so the overwrite never reads the days it replaces.
+    contents = posixpath.join(run, "contents")
+    clustered_for_mart(kept.unionByName(facts)).write.parquet(contents)
     emptied = [r.ride_date for r in changed.where(F.col("rows_after") == 0).select("ride_date").collect()]
-    drop_partitions(spark, table, "ride_date", emptied)
-    spark.catalog.refreshTable(table)
+    _write_plan(spark, table, work_location, contents, emptied)
+    finish_overwrite(spark, table, work_location)
     return LoadResult(changed, emptied)
 
 

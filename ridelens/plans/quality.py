@@ -32,9 +32,10 @@ def landing_delivery_profile(raw: DataFrame) -> DataFrame:
 def repeated_ride_ids(mart: DataFrame) -> DataFrame:
     """Ride ids on more than one mart row: copies and distinct versions (all columns, NULLs equal).
 
-    Exact rows are counted first (map-side combined), then versions per id.
+    Ids are counted alone first; whole rows move only for those that repeat.
     """
-    versions = mart.groupBy(*MART_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    repeated = mart.groupBy("ride_id").count().where(F.col("count") > 1).select("ride_id")
+    versions = mart.join(repeated, "ride_id", "left_semi").groupBy(*MART_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     per_id = versions.groupBy("ride_id").agg(
         F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("distinct_versions")
     )
