@@ -45,8 +45,8 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max
         .withColumn("room", F.col("cap") / F.col("weight"))
         .withColumn("per_weight", (F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(upward), F.lit(0.0)))
                     / F.sum("weight").over(onward))
-        .withColumn("per_weight", F.min_by(F.when(F.col("per_weight") <= F.col("room"), F.col("per_weight")),
-                                           F.when(F.col("per_weight") <= F.col("room"), F.col("room"))).over(everything))
+        # Once no cap is passed, every later source gives the same or less.
+        .withColumn("per_weight", F.max(F.when(F.col("per_weight") <= F.col("room"), F.col("per_weight"))).over(everything))
     )
     return sources.select("source", "source_size", F.least("cap", F.col("per_weight") * F.col("weight")).alias("target"))
 
