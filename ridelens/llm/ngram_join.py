@@ -24,7 +24,7 @@ from ridelens.llm.text_arrays import chain, mix, word_hashes
 
 MAX_MATCHES = 8
 COMPARE_COST = 50  # a full comparison against one entry of a shingle's document list
-LEADERS = (1, 8, 64)  # of each shingle's list, round by round
+LEADERS = (1, 16)  # of each shingle's list, round by round
 # Counting by the upper 44 bits of a hash halves what is sent. Shingles that share them share one count,
 # which can only be too high, so none is taken for unique that is not, and the order stays the same everywhere.
 COUNTED_BITS = np.uint64((1 << 64) - (1 << 20))
@@ -141,14 +141,22 @@ def lists_apart(early: DataFrame, groups: DataFrame | None) -> DataFrame:
     return placed.join(apart.select("shingle"), "shingle").checkpoint()
 
 
-def candidates(early: DataFrame) -> DataFrame:
-    """Pairs from different components that share as many early shingles as the shorter search of the two requires."""
-    a, b = (early.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "matches", "level", "component")]) for side in "ab")
+def candidates(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different components that share as many early shingles as the shorter search of the two requires.
+
+    The sizes of two sets tell how many shingles they must have in common, and
+    so how early in both lists the required matches must stand. What a document
+    has for itself alone comes first in its list, so pairs just below the limit
+    rarely get this far.
+    """
+    columns = ("doc_id", "matches", "at", "n_shingles", "component")
+    a, b = (placed.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "ab")
+    common = F.expr(f"({percent} * (n_shingles_a + n_shingles_b) + {99 + percent}) div {100 + percent}")
     needed = F.least("matches_a", "matches_b")
     return (
         a.join(b, "shingle")
         .filter("doc_id_a < doc_id_b and component_a <> component_b")
-        .filter(F.greatest("level_a", "level_b") <= needed)
+        .filter(F.greatest(F.col("at_a") - F.col("n_shingles_a"), F.col("at_b") - F.col("n_shingles_b")) + common < needed)
         .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), needed.alias("needed"))
         .count()
         .filter("count >= needed")
@@ -176,14 +184,13 @@ def link_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
     classes = rows.filter("n_shingles > 0").groupBy(alike).agg(F.min("doc_id").alias("first_id"))
     first = classes.select(F.col("first_id").alias("doc_id")).distinct()
     sets = rows.filter("matches is not null").join(first, "doc_id", "left_semi").checkpoint()
-    start = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
-    early = sets.select("doc_id", "matches", "n_shingles", F.explode("early").alias("at"), "shingles").select(
-        "doc_id", "matches", F.get("shingles", F.col("at")).alias("shingle"),
-        F.greatest(F.lit(1), F.col("at") - start + 1).cast("int").alias("level"))
+    early = sets.select("doc_id", "matches", "n_shingles", F.explode("early").alias("at"), "shingles").withColumn(
+        "shingle", F.get("shingles", F.col("at"))).drop("shingles")
+
     groups = None
     for salt, leaders in enumerate([*LEADERS, None]):
         placed = lists_apart(early, groups)
-        pairs = pairs_with_leaders(placed, leaders, salt) if leaders else candidates(placed)
+        pairs = pairs_with_leaders(placed, leaders, salt) if leaders else candidates(placed, percent)
         links = similar(pairs.checkpoint(), sets, percent)
         if groups is not None:
             links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
