@@ -8,8 +8,10 @@ and gives every block a probability in view of the whole page.
 from __future__ import annotations
 
 import re
-import zlib
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 
@@ -32,20 +34,28 @@ INSIDE_MAIN = "p|p|p|p|p|h1|h2|h3|ul li|ol li|blockquote|pre|table tr td|figure
 INSIDE_AROUND = "p|div|ul li|ul li|li|span|h3|h4|section|div div".split("|")
 
 
-@lru_cache(1 << 18)
-def slot(token: str, size: int) -> int:
-    return zlib.crc32(token.encode()) % size
+def slots(tokens: Iterable[str], size: int) -> list[int]:
+    return [crc32(x.encode()) % size for x in tokens]
+
+
+@lru_cache(1 << 16)
+def path_slots(path: tuple[str, ...]) -> list[int]:
+    return slots(path, NAMES)
 
 
 def describe(blocks: list[Block]) -> np.ndarray:
     """One row of inputs for each block."""
+    words = [WORD.findall(block.text.lower()) for block in blocks]
+    counts = np.array([len(x) for x in words], np.int64)
+    at = np.repeat(np.arange(len(blocks)) * WORDS, counts) + np.array(slots(chain.from_iterable(words), WORDS), np.int64)
     out = np.zeros((len(blocks), INPUTS), np.float32)
+    out[:, NAMES : NAMES + WORDS] = np.bincount(at, minlength=len(blocks) * WORDS).reshape(-1, WORDS) / np.maximum(counts, 1)[:, None]
     for row, block in zip(out, blocks, strict=True):
-        row[[slot(x, NAMES) for x in block.path]] = 1
-        words = WORD.findall(block.text.lower())
-        if words:
-            np.add.at(row, [NAMES + slot(x, WORDS) for x in words], 1 / len(words))
-        row[-FIGURES:] = 1, np.log1p(len(words)) / 5, block.linked / len(block.text), block.text[-1] in ".!?\"'”»"
+        row[path_slots(block.path)] = 1
+    ends = [(block.linked / len(block.text), block.text[-1] in ".!?\"'”»") for block in blocks]
+    out[:, -FIGURES] = 1
+    out[:, 1 - FIGURES] = np.log1p(counts) / 5
+    out[:, 2 - FIGURES :] = np.array(ends, np.float32).reshape(-1, 2)
     return out
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from functools import lru_cache
 from typing import NamedTuple
 
 MARKUP = re.compile(
@@ -31,6 +32,13 @@ class Block(NamedTuple):
     linked: int  # characters inside links
 
 
+@lru_cache(1 << 14)
+def element_names(name: str, attributes: str) -> tuple[str, ...]:
+    """An element's name, and the words of its class, id and role."""
+    named = " ".join("".join(x) for x in NAMING.findall(attributes)).lower()
+    return (name, *("." + x for x in NAME_PART.findall(named)))
+
+
 def read_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, with character references decoded and single spaces; missing and crossed end tags are allowed."""
     blocks: list[Block] = []
@@ -74,8 +82,7 @@ def read_blocks(page: str) -> list[Block]:
             continue
         if around and name in ENDED_BY.get(around[-1][0], "").split():
             around.pop()
-        named = " ".join("".join(x) for x in NAMING.findall(found[4])).lower()
-        around.append((name, (name, *("." + x for x in NAME_PART.findall(named)))))
+        around.append((name, element_names(name, found[4])))
     read(page[at:])
     close()
     return blocks
