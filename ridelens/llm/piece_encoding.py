@@ -54,9 +54,9 @@ def encode_texts(docs: DataFrame, model: bytes, stretch: int = STRETCH) -> DataF
         encode = load_model(model).encode
         for batch in batches:
             for part in text_slices(batch, limit=1 << 20):
-                found = [np.array(encode(x or ""), np.int32) for x in part["text"].to_pylist()]
+                found = encode([x or "" for x in part["text"].to_pylist()])
                 offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                pieces = pa.ListArray.from_arrays(offsets, np.concatenate(found) if found else np.zeros(0, np.int32))
+                pieces = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *found]))
                 yield pa.RecordBatch.from_arrays([*[part[c] for c in kept], pieces], [*kept, "pieces"])
 
     short = docs.filter(~F.coalesce(long_text, F.lit(False))).select(*kept, "text").mapInArrow(encode_batches, schema)

@@ -13,20 +13,97 @@ from __future__ import annotations
 
 import re
 from functools import reduce
+from itertools import chain
 
+import numpy as np
 import sentencepiece
 
 SPACE = "▁"
 SEGMENT = re.compile(f"{SPACE}+[^{SPACE}\n\t]*|[^{SPACE}\n\t]+|[\n\t]")
+WORD_START = re.compile(f"[^{SPACE}]{SPACE}")
 CACHE_SIZE = 400_000
 SHORT = 64
 NEVER = float("inf")
+MERGED_AT_ONCE = 1 << 12
 
 # A boundary state: how far the piece that crosses or touches the boundary reaches beyond it, and the piece.
 State = tuple[int, str]
 START: State = (0, "")
 
 
+class MergeTable:
+    """Byte-pair merging of many words at once, one merge of every word in each step.
+
+    Pieces are numbered here in the order in which they are merged, so the
+    number that two neighbours merge into also tells which pair comes first.
+    """
+
+    def __init__(self, ids: dict[str, int], rank: dict[str, float]):
+        pieces = sorted(ids, key=rank.__getitem__)
+        place = {piece: n for n, piece in enumerate(pieces)}
+        self.ids = np.array([ids[piece] for piece in pieces], np.int32)
+        self.never = len(pieces)
+        made = sorted(
+            (place[piece[:i]] * (self.never + 1) + place[piece[i:]], n)
+            for n, piece in enumerate(pieces)
+            for i in range(1, len(piece))
+            if piece[:i] in place and piece[i:] in place
+        )
+        self.pairs, into = np.array(made, np.int64).reshape(-1, 2).T.copy()
+        self.into = into.astype(np.int32)
+        self.characters = np.full(0x110000, self.never, np.int32)
+        for piece, n in place.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = n
+
+    def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """What each pair of neighbours merges into, or ``never``."""
+        wanted = left.astype(np.int64) * (self.never + 1) + right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.into[at], np.int32(self.never))
+
+    def encode(self, words: list[str]) -> list[bytes | None]:
+        """Piece numbers of each word as 32-bit values; None for words with a character that is no piece."""
+        if not words or not len(self.pairs):
+            return [None] * len(words)
+        lengths = np.array([len(x) for x in words])
+        width = int(lengths.max()) + 1  # one column beyond the longest word ends every row
+        inside = np.arange(width) < lengths[:, None]
+        parts = np.full(inside.shape, self.never, np.int32)
+        parts[inside] = self.characters[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        known = ((parts < self.never) | ~inside).all(axis=1)
+        out: list[bytes | None] = [None] * len(words)
+        row = np.flatnonzero(known)
+        parts, lengths = parts[row], lengths[row]
+        pairs = self.merged(parts[:, :-1], parts[:, 1:])
+        while len(row):
+            at = pairs.argmin(axis=1)  # the left one of equals
+            lines = np.arange(len(row))
+            into = pairs[lines, at]
+            done = into == self.never
+            if done.any():
+                numbers = self.ids[np.minimum(parts[done], self.never - 1)]
+                found, starts = numbers.tobytes(), range(0, numbers.nbytes, numbers.itemsize * numbers.shape[1])
+                for n, start, length in zip(row[done].tolist(), starts, lengths[done].tolist(), strict=True):
+                    out[n] = found[start : start + numbers.itemsize * length]
+                row, parts, pairs, lengths, at, into = (x[~done] for x in (row, parts, pairs, lengths, at, into))
+                lines = np.arange(len(row))
+            if not len(row):
+                break
+            lengths = lengths - 1
+            parts[lines, at] = into
+            column = np.arange(parts.shape[1] - 1)
+            parts = np.take_along_axis(parts, column + (column > at[:, None]), axis=1)
+            column = column[:-1]
+            pairs = np.take_along_axis(pairs, column + (column > at[:, None]), axis=1)
+            # The new piece may end the row: then it has no neighbour on the right.
+            right = at < pairs.shape[1]
+            pairs[lines[right], at[right]] = self.merged(into[right], parts[lines[right], at[right] + 1])
+            left = at > 0
+            pairs[lines[left], at[left] - 1] = self.merged(parts[lines[left], at[left] - 1], into[left])
+        return out
+
+
 class PieceModel:
     """The pieces and merge order of a byte-pair SentencePiece model."""
 
@@ -44,10 +121,11 @@ class PieceModel:
         for b, i in enumerate(self.bytes):
             self.texts[i] = bytes([b])
         self.reach = max(map(len, self.ids))
-        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
+        if any(WORD_START.search(piece) for piece in self.ids):
             raise ValueError("pieces that reach across a word's end are not supported")
         self.apart: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}  # piece numbers as 32-bit values, which join fast
+        self.merges = MergeTable(self.ids, self.rank)
 
     def merge(self, text: str) -> list[str]:
         """Byte-pair merging by its definition, for short texts: the best pair first, the left one of equals."""
@@ -106,26 +184,33 @@ class PieceModel:
         return out
 
     def encode_word(self, word: str) -> list[int]:
-        found = self.words.get(word)
-        if found is None:
-            if len(self.words) > CACHE_SIZE:
-                self.words.clear()
-            if len(word) <= SHORT:
-                found = self.words[word] = self.numbers(self.merge(word))
-            else:
-                (last,) = self.lattice(word, [START])[-1]
-                found = self.numbers(self.path(word, START, (len(word), last)))
-        return found
+        """Piece numbers of a word that the merge table cannot hold: a very long one, or one with unknown characters."""
+        if len(word) <= SHORT:
+            return self.numbers(self.merge(word))
+        (last,) = self.lattice(word, [START])[-1]
+        return self.numbers(self.path(word, START, (len(word), last)))
 
-    def encode_marked(self, text: str) -> list[int]:
-        out: list[int] = []
-        for word in SEGMENT.findall(text):
-            out += self.words.get(word) or self.encode_word(word)
-        return out
+    def learn(self, words: set[str]) -> None:
+        """Keep the piece numbers of ``words``, which are merged side by side."""
+        if len(self.words) > CACHE_SIZE:
+            self.words.clear()
+        new = sorted((x for x in words if x not in self.words), key=len)
+        for start in range(0, len(new), MERGED_AT_ONCE):
+            some = new[start : start + MERGED_AT_ONCE]
+            short = [x for x in some if len(x) <= SHORT]
+            self.words.update(zip(short, self.merges.encode(short), strict=True))
+            self.words.update((x, np.array(self.encode_word(x), np.int32).tobytes()) for x in some if self.words.get(x) is None)
+
+    def encode_marked(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece numbers of texts in the form that is encoded."""
+        cut = [SEGMENT.findall(text) for text in texts]
+        self.learn(set(chain.from_iterable(cut)))
+        found = self.words.__getitem__
+        return [np.frombuffer(b"".join(map(found, words)), np.int32) for words in cut]
 
-    def encode(self, text: str) -> list[int]:
-        """Piece numbers of a whole text."""
-        return self.encode_marked(marked(text))
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece numbers of whole texts."""
+        return self.encode_marked([marked(text) for text in texts])
 
     def decode(self, numbers: list[int]) -> str:
         """The text of piece numbers, without the space that encoding puts first."""
@@ -145,8 +230,13 @@ class PieceModel:
 
     def breaks(self, text: str, start: int, end: int) -> tuple[int, int] | None:
         """The first and last word starts between ``start`` and ``end``, which no piece crosses."""
-        found = [m.start() + 1 for m in re.finditer(f"[^{SPACE}]{SPACE}", text[start:end])]
-        return (start + found[0], start + found[-1]) if found else None
+        first = WORD_START.search(text, start, end)
+        if first is None:
+            return None
+        last = text.rfind(SPACE, start, end)
+        while text[last - 1] == SPACE:
+            last -= 1
+        return first.start() + 1, last
 
     def transfer(self, text: str, start: int, end: int) -> list[tuple[State, State]]:
         """The max-plus matrix of the stretch [start, end): the pairs of boundary states joined by an allowed path."""
@@ -162,19 +252,17 @@ class PieceModel:
         leaving = self.lattice(text[last:], [START])
         return [(u, (e, x)) for e, x in leaves if x in leaving[end - last + e] for n, u in enumerate(entries) if entering >> n & 1]
 
-    def trace(self, text: str, start: int, end: int, entry: State, leave: State) -> list[int]:
+    def trace(self, text: str, start: int, end: int, entry: State, leave: State) -> np.ndarray:
         """Piece numbers of the stretch [start, end) once its boundary states are known."""
         entry, leave = (start + entry[0], entry[1]), (end + leave[0], leave[1])
         inner = self.breaks(text, min(start + self.reach, end), end)
         if inner is None:
-            return self.numbers(self.path(text, entry, leave))
+            return np.array(self.numbers(self.path(text, entry, leave)), np.int32)
         first, last = inner
         (touching,) = self.lattice(text[:first], [entry])[first]
-        return [
-            *self.numbers(self.path(text[:first], entry, (first, touching))),
-            *self.encode_marked(text[first:last]),
-            *self.numbers(self.path(text[last:], START, (leave[0] - last, leave[1]))),
-        ]
+        before = self.numbers(self.path(text[:first], entry, (first, touching)))
+        after = self.numbers(self.path(text[last:], START, (leave[0] - last, leave[1])))
+        return np.concatenate([np.array(before, np.int32), *self.encode_marked([text[first:last]]), np.array(after, np.int32)])
 
 
 def marked(text: str) -> str:
