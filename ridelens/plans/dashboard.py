@@ -117,23 +117,21 @@ def insight_frame_from_base(base: DataFrame, has_trend: bool) -> DataFrame:
     """Merge (month, rideable_type, all_trips, selected measures...) rows into the insight row.
 
     Bike-level rows (for the summary) and month-level rows (for the trend,
-    which ignores categories) are derived from the same small input and
-    merged in one aggregate; Spark reuses the shuffle that produced it.
+    which ignores categories) come from two grouping sets over the same small
+    input, so the trips behind it are read once.
     """
-    by_bike = base.groupBy("rideable_type").agg(*measures.merge_aggregates()).select(
-        F.lit("bike").alias("level"), F.lit(None).cast("date").alias("month"), "rideable_type", *measures.MEASURES
+    both = base.groupingSets([["rideable_type"], ["month"]], "rideable_type", "month").agg(
+        *measures.merge_aggregates(),
+        F.sum("all_trips").alias("month_trips"),
+        F.grouping("rideable_type").alias("without_bike"),
     )
-    by_month = base.groupBy("month").agg(F.sum("all_trips").alias("month_trips")).select(
-        F.lit("month").alias("level"), "month", F.col("month_trips").alias("trips")
-    )
-    both = by_bike.unionByName(by_month, allowMissingColumns=True)
-    is_bike = F.col("level") == F.lit("bike")
-    is_month = F.col("level") == F.lit("month")
+    is_bike = F.col("without_bike") == 0
+    is_month = F.col("without_bike") == 1
     merged = both.agg(
         *[F.coalesce(F.sum(F.when(is_bike, F.col(m))), F.lit(0)).cast("long").alias(m) for m in measures.MEASURES],
         F.min(F.when(is_bike & (F.col("trips") > 0), top_key_struct("trips", "rideable_type"))).alias("top"),
-        F.min_by(F.when(is_month, F.col("trips")), F.when(is_month, F.col("month"))).alias("first_trips"),
-        F.max_by(F.when(is_month, F.col("trips")), F.when(is_month, F.col("month"))).alias("last_trips"),
+        F.min_by(F.when(is_month, F.col("month_trips")), F.when(is_month, F.col("month"))).alias("first_trips"),
+        F.max_by(F.when(is_month, F.col("month_trips")), F.when(is_month, F.col("month"))).alias("last_trips"),
     ).where(F.col("trips") > 0)
     delta = F.when(F.lit(has_trend), F.col("last_trips") - F.col("first_trips"))
     ratios = measures.ratio_columns()
