@@ -15,6 +15,7 @@ from ridelens.llm.tables import WHITE_SPACE, has_word, read_documents, split_wor
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 MAX_DOCS_PER_HOST = 50
+MAX_PERCENT_PER_HOST = 10
 MIN_KEPT_SHARE = 0.3
 
 
@@ -59,16 +60,19 @@ def text_rules(docs: DataFrame) -> DataFrame:
     )
 
 
-def common_line_chars(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST) -> DataFrame:
+def common_line_chars(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST, max_percent: int = MAX_PERCENT_PER_HOST) -> DataFrame:
     """Characters that each document loses if lines common on its host go.
 
     Lines count as equal whatever their letter case, digits and spacing. A
     line is common when over ``max_docs`` different texts of one source carry
-    it; copies of a text count once, as they are duplicates and not page
-    furniture. The document with the smallest id keeps the line. Returns
-    doc_id and removed_chars for the documents that lose any.
+    it, and over ``max_percent`` of all different texts there: on a large host
+    many texts share an ordinary short sentence. Copies of a text count once,
+    as they are duplicates and not page furniture. The document with the
+    smallest id keeps the line. Returns doc_id and removed_chars for the
+    documents that lose any.
     """
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    texts = docs.filter("text is not null").select(F.xxhash64(source).alias("host"), F.xxhash64("text").alias("content"))
 
     def line_key(line):
         same = F.regexp_replace(F.regexp_replace(F.trim(line, F.lit(WHITE_SPACE)), r"[\x20\x09-\x0D]+", " "), "[0-9]+", "0")
@@ -76,13 +80,15 @@ def common_line_chars(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST) -> Dat
                         F.length(F.translate(line, WHITE_SPACE, "")).alias("chars"))
 
     lines = docs.select(
-        "doc_id", F.xxhash64("text").alias("content"),
+        "doc_id", F.xxhash64(source).alias("host"), F.xxhash64("text").alias("content"),
         F.explode(F.transform(F.filter(F.split("text", "\n"), has_word), line_key)).alias("at"),
-    ).select("doc_id", "content", "at.line", "at.chars")
+    ).select("doc_id", "host", "content", "at.line", "at.chars")
     common = (
         lines.groupBy("line")
-        .agg(F.count_distinct("content").alias("n_docs"), F.min("doc_id").alias("keeper"))
+        .agg(F.count_distinct("content").alias("n_docs"), F.min("doc_id").alias("keeper"), F.min("host").alias("host"))
         .filter(F.col("n_docs") > max_docs)
+        .join(texts.groupBy("host").agg(F.count_distinct("content").alias("n_texts")), "host")
+        .filter(F.col("n_docs") * 100 > F.col("n_texts") * max_percent)
     )
     return (
         lines.join(common.select("line", "keeper"), "line")
@@ -92,7 +98,8 @@ def common_line_chars(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST) -> Dat
     )
 
 
-def judge_documents(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST, min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
+def judge_documents(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST, max_percent: int = MAX_PERCENT_PER_HOST,
+                    min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
     """``docs`` with the figures of ``text_rules``, removed_chars and the verdict ``kept``.
 
     A document is kept if it passes the text rules and at least
@@ -100,7 +107,7 @@ def judge_documents(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST, min_kept
     Rows with the same doc_id are judged as one document's lines. An empty
     table gives an empty result.
     """
-    lost = common_line_chars(docs, max_docs).withColumnRenamed("doc_id", "_lost")
+    lost = common_line_chars(docs, max_docs, max_percent).withColumnRenamed("doc_id", "_lost")
     # One comparison over both sides of the join: a separate condition on base_failed would be pushed
     # down through the steps of text_rules and repeat their expressions at every level.
     needed = F.when(F.col("base_failed"), F.col("word_chars") + 1).otherwise(F.col("word_chars") * min_kept_share)

@@ -4,7 +4,7 @@ import collections
 import math
 import os
 import zlib
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 import sentencepiece
@@ -107,6 +107,17 @@ def test_text_rules(docs):
         assert row.base_failed == (len(found) < 10 or 100 * len(repeated) > 20 * len(found))
 
 
+def test_only_a_large_share_of_a_host_makes_a_line_common(spark):
+    """Sentences made up for the test: 60 texts have the same one, on a host of 60 texts and on one of 700."""
+    sentence = "This quite ordinary sentence stands in many different texts of the host"
+    own = ["".join(x) for x in product("abcdefghi", repeat=3)]
+    texts = [(f"{sentence}\n{own[k]}" if k < 60 else own[k], host) for host, size in (("small", 60), ("large", 700)) for k in range(size)]
+    rows = [(i, *x) for i, x in enumerate(texts)]
+    judged = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    lost = {(r.source, r.kept) for r in judged.filter("text like 'This%' and doc_id not in (0, 60)").collect()}
+    assert lost == {("small", False), ("large", True)}
+
+
 @pytest.mark.parametrize("stretch", [1 << 14, 70])
 def test_pieces_equal_the_library(docs, stretch):
     model = piece_encoding.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
