@@ -1,8 +1,8 @@
 """Reject poor documents by text rules and by how common their lines are.
 
 Lines that many documents of one host carry are navigation, notices and other
-page furniture. A document that has little else is rejected. Everything here
-is built from Spark's own column functions.
+page furniture. They are cut, and a document that has little else is rejected.
+Everything here is built from Spark's own column functions.
 """
 
 from __future__ import annotations
@@ -60,29 +60,28 @@ def text_rules(docs: DataFrame) -> DataFrame:
     )
 
 
-def common_line_chars(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST, max_percent: int = MAX_PERCENT_PER_HOST) -> DataFrame:
-    """Characters that each document loses if lines common on its host go.
+def common_lines(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST, max_percent: int = MAX_PERCENT_PER_HOST) -> DataFrame:
+    """Where each document has lines that are common on its host.
 
     Lines count as equal whatever their letter case, digits and spacing. A
     line is common when over ``max_docs`` different texts of one source carry
     it, and over ``max_percent`` of all different texts there: on a large host
     many texts share an ordinary short sentence. Copies of a text count once,
     as they are duplicates and not page furniture. The document with the
-    smallest id keeps the line. Returns doc_id and removed_chars for the
-    documents that lose any.
+    smallest id keeps the line. Returns doc_id, content (hash of the text) and
+    places (positions of the lines in the text, from 0) for the texts that
+    have any.
     """
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    texts = docs.filter("text is not null").select(F.xxhash64(source).alias("host"), F.xxhash64("text").alias("content"))
-
-    def line_key(line):
-        same = F.regexp_replace(F.regexp_replace(F.trim(line, F.lit(WHITE_SPACE)), r"[\x20\x09-\x0D]+", " "), "[0-9]+", "0")
-        return F.struct(F.xxhash64(source, F.lower(same)).alias("line"),
-                        F.length(F.translate(line, WHITE_SPACE, "")).alias("chars"))
-
-    lines = docs.select(
-        "doc_id", F.xxhash64(source).alias("host"), F.xxhash64("text").alias("content"),
-        F.explode(F.transform(F.filter(F.split("text", "\n"), has_word), line_key)).alias("at"),
-    ).select("doc_id", "host", "content", "at.line", "at.chars")
+    texts = docs.filter("text is not null").select(
+        "doc_id", F.xxhash64(source).alias("host"), F.xxhash64("text").alias("content"), "text")
+    # Whole texts are brought to one form before they are split, which is faster than line by line.
+    same = F.lower(F.regexp_replace(F.regexp_replace("text", r"[\x20\x09\x0B-\x0D]+", " "), "[0-9]+", "0"))
+    lines = (
+        texts.select("doc_id", "host", "content", F.posexplode(F.split(same, "\n")).alias("place", "line"))
+        .filter(has_word(F.col("line")))
+        .withColumn("line", F.xxhash64("host", F.trim("line")))
+    )
     common = (
         lines.groupBy("line")
         .agg(F.count_distinct("content").alias("n_docs"), F.min("doc_id").alias("keeper"), F.min("host").alias("host"))
@@ -91,41 +90,51 @@ def common_line_chars(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST, max_pe
         .filter(F.col("n_docs") * 100 > F.col("n_texts") * max_percent)
     )
     return (
-        lines.join(common.select("line", "keeper"), "line")
+        lines.select("doc_id", "content", "place", "line")
+        .join(common.select("line", "keeper"), "line")
         .filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-        .groupBy("doc_id")
-        .agg(F.sum("chars").alias("removed_chars"))
+        .groupBy("doc_id", "content")
+        .agg(F.collect_set("place").alias("places"))
     )
 
 
 def judge_documents(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST, max_percent: int = MAX_PERCENT_PER_HOST,
                     min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
-    """``docs`` with the figures of ``text_rules``, removed_chars and the verdict ``kept``.
+    """``docs`` without lines common on their host, with the figures of ``text_rules``, removed_chars and the verdict ``kept``.
 
-    A document is kept if it passes the text rules and at least
-    ``min_kept_share`` of its characters are not in lines common on its host.
-    Rows with the same doc_id are judged as one document's lines. An empty
-    table gives an empty result.
+    The figures are those of the whole text. A document is kept if it passes
+    the text rules and at least ``min_kept_share`` of its characters are not in
+    lines common on its host. Line breaks of the other lines stay as they are;
+    n_chars follows the text where it exists. An empty table gives an empty
+    result.
     """
-    lost = common_line_chars(docs, max_docs, max_percent).withColumnRenamed("doc_id", "_lost")
+    lost = common_lines(docs, max_docs, max_percent).toDF("_lost", "_content", "_places")
+    parts = F.split("text", "\n")
+    stays = F.filter(parts, lambda line, i: ~F.array_contains("_places", i))
     # One comparison over both sides of the join: a separate condition on base_failed would be pushed
     # down through the steps of text_rules and repeat their expressions at every level.
     needed = F.when(F.col("base_failed"), F.col("word_chars") + 1).otherwise(F.col("word_chars") * min_kept_share)
-    return (
+    out = (
         text_rules(docs)
-        .join(lost, F.col("doc_id").eqNullSafe(F.col("_lost")), "left")
-        .drop("_lost")
-        .withColumn("removed_chars", F.coalesce("removed_chars", F.lit(0)))
+        .join(lost, F.col("doc_id").eqNullSafe(F.col("_lost")) & (F.xxhash64("text") == F.col("_content")), "left")
+        .withColumn("text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n")))
+        .withColumn("removed_chars", F.when(F.col("_places").isNull(), 0).otherwise(
+            F.col("word_chars") - F.length(F.translate("text", WHITE_SPACE, ""))).cast("long"))
         .withColumn("kept", F.col("word_chars") - F.col("removed_chars") >= needed)
+        .drop("_lost", "_content", "_places")
     )
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return out
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, unchanged."""
+    """The documents that pass, without the lines common on their host."""
     return judge_documents(docs).filter("kept").select(docs.columns)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Rule figures and verdict for every document."""
-    return judge_documents(read_documents(spark, folder).select("doc_id", "source", "text")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "removed_chars")
+    """Rule figures, verdict and the text without common lines for every document."""
+    return judge_documents(read_documents(spark, folder).select("doc_id", "source", "text", "n_chars")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "removed_chars",
+        "text", "n_chars")

@@ -114,10 +114,19 @@ def test_only_a_large_share_of_a_host_makes_a_line_common(spark):
     texts = [(f"{sentence}\n{own[k]}" if k < 60 else own[k], host) for host, size in (("small", 60), ("large", 700)) for k in range(size)]
     rows = [(i, *x) for i, x in enumerate(texts)]
     judged = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
-    lost = {(r.source, r.kept) for r in judged.filter("text like 'This%' and doc_id not in (0, 60)").collect()}
+    lost = {(r.source, r.kept) for r in judged.filter("doc_id between 1 and 59 or doc_id between 61 and 119").collect()}
     assert lost == {("small", False), ("large", True)}
 
 
+def test_lines_common_on_a_host_are_cut_from_good_documents(spark):
+    """Page furniture made up for the test, in 60 texts of one host."""
+    own = [" ".join(f"{a}{b}{c}" for c in "abcdefghijkl") for a, b in product("abcdefgh", repeat=2)][:60]
+    rows = [(i, f"{text}\n  Page {i} of the  ARCHIVE\n\nend {text[:2]}", "host", 0) for i, text in enumerate(own)]
+    found = by_id(quality_rules.good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")))
+    expected = {i: f"{text}\n\nend {text[:2]}" if i else rows[0][1] for i, text in enumerate(own)}
+    assert {i: (r.text, r.n_chars) for i, r in found.items()} == {i: (text, len(text)) for i, text in expected.items()}
+
+
 @pytest.mark.parametrize("stretch", [1 << 14, 70])
 def test_pieces_equal_the_library(docs, stretch):
     model = piece_encoding.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
