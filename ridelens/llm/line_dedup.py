@@ -27,15 +27,15 @@ def document_lines(docs: DataFrame) -> DataFrame:
 def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Lines carried by at least ``min_sites`` sites, with the smallest doc_id that has them as keeper.
 
-    A text that is copied whole is a duplicate document and not boilerplate:
-    all its copies count for the site of the copy with the smallest id.
+    All documents count, copies too. Only lines that a single text carries stay
+    however many sites copy it: that is a duplicate document and not boilerplate.
     """
-    once = lines.groupBy("content", "line").agg(F.min_by("site", "doc_id").alias("site"), F.min("doc_id").alias("doc_id"))
-    sketched = once.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"), F.min("doc_id").alias("keeper"))
+    sketched = lines.groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"), F.min("doc_id").alias("keeper"),
+        F.min("content").alias("first"), F.max("content").alias("last")).filter("first <> last").drop("first", "last")
     sketched = sketched.filter(F.col("sites") >= min_sites * (1 - MARGIN))
     sure = F.col("sites") > min_sites * (1 + MARGIN)
-    near = once.join(sketched.filter(~sure).select("line", "keeper"), "line")
+    near = lines.join(sketched.filter(~sure).select("line", "keeper"), "line")
     exact = near.groupBy("line").agg(F.count_distinct("site").alias("sites"), F.min("keeper").alias("keeper"))
     return sketched.filter(sure).unionByName(exact.filter(F.col("sites") >= min_sites)).select("line", "keeper")
 

@@ -95,6 +95,14 @@ def test_lines_found_on_many_sites_stay_once(docs):
     assert found[0].text == TEXTS[0] and found[44].text is None
 
 
+def test_copies_count_for_their_own_sites(spark):
+    """Two texts share a notice and have eight copies each, a third has twelve; every copy is on another site."""
+    texts = ["Notice made up for the test\nfirst"] * 8 + ["second\nNotice made up for the test"] * 8 + ["A text\nof its own"] * 12
+    rows = [(i, text, f"s{i}") for i, text in enumerate(texts)]
+    found = by_id(line_dedup.remove_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert [found[i].text for i in range(28)] == [texts[0], *["first"] * 7, *["second"] * 8, *texts[16:]]
+
+
 def test_text_rules(docs):
     for i, row in by_id(quality_rules.judge_documents(docs)).items():
         text, found = TEXTS[i] or "", words(TEXTS[i])
