@@ -129,5 +129,8 @@ def encode_corpus(docs: DataFrame, model: bytes | None = None) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The SentencePiece numbers of every whole document."""
-    return encode_corpus(read_documents(spark, folder))
+    """The SentencePiece numbers of every whole document, and the SHA-256 digest of the text they decode to."""
+    model = read_model()
+    encoded = encode_corpus(read_documents(spark, folder), model)
+    decoded = decode_pieces(encoded.withColumn("_encoded", F.col("pieces")), model)
+    return decoded.select("doc_id", "n_pieces", F.col("_encoded").alias("pieces"), F.sha2("text", 256).alias("text_digest"))

@@ -1,6 +1,7 @@
 """Text operators against plain versions on a small made-up corpus."""
 
 import collections
+import hashlib
 import math
 import os
 import zlib
@@ -145,6 +146,14 @@ def test_pieces_equal_the_library(docs, stretch):
     assert all(decoded[i].text == (t or "").replace("▁", " ") for i, t in TEXTS.items())
 
 
+def test_encoded_documents_carry_the_digest_of_their_decoded_text(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = by_id(piece_encoding.encoded_documents(spark, scratch))
+    decoded = {i: (t or "").replace("▁", " ").encode() for i, t in TEXTS.items()}
+    assert {i: r.text_digest for i, r in found.items()} == {i: hashlib.sha256(t).hexdigest() for i, t in decoded.items()}
+    assert all(r.n_pieces == len(r.pieces) for r in found.values())
+
+
 @pytest.mark.parametrize("run", [
     language_model.score_texts, lambda d: shard_packing.pack_documents(d, 4), source_mix.mixed_corpus, ngram_join.link_documents,
     repeat_removal.remove_repeats, line_dedup.remove_spread_lines, quality_rules.good_documents, piece_encoding.encode_corpus,
