@@ -17,12 +17,13 @@ from ridelens.operators.filters import TripFilter
 from ridelens.operators.measures import kpis
 from ridelens.operators.filters import filter_trips
 from ridelens.plans import journal, load, quality, rollup, staging
-from ridelens.session import work_path
+from ridelens.session import result_store, work_path
 from ridelens.sources.tables import (
     read_landing_files,
     read_load_journal,
     read_ride_landing,
     read_ride_mart,
+    table_path,
 )
 
 
@@ -123,10 +124,8 @@ def refresh_dashboard_after_load_from_tables(spark: SparkSession, folder: str) -
 
 
 def cached_rollup_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    work = fresh_work_folder(spark, "rollup")
-    location = posixpath.join(work, "rollup")
-    rollup.store_rollup(rollup.daily_rollup(read_ride_mart(spark, folder)), location)
-    return rollup.read_rollup(spark, location)
+    """The stored daily rollup of the folder's mart; trips are read only if the mart has changed since."""
+    return rollup.cached_rollup(spark, table_path(folder, "ride_mart"), result_store(spark))
 
 
 def refresh_rollup_after_load_from_tables(spark: SparkSession, folder: str) -> DataFrame:

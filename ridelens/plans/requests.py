@@ -8,8 +8,8 @@ end are rejected and give no rows.
 Trips are never joined to requests directly: that would be a range join
 multiplying every trip by every request that covers its day. Instead trips
 are aggregated once into a daily rollup keyed by day and categories, whose
-size is bounded by days times category combinations, and turned into
-running totals per key. The sum over any date range is then the running
+size is bounded by days times category combinations. It is stored until the
+mart changes, and turned into running totals per key. The sum over any date range is then the running
 total at its end minus the running total the day before its start: two
 equi-join lookups per request and key, however long the range. Monthly
 panels use the same lookups per month piece of a range.
@@ -25,7 +25,8 @@ from ridelens.operators import measures
 from ridelens.operators.filters import MONTHLY_GRAIN_ABOVE_DAYS, TREND_FROM_DAYS, category_match
 from ridelens.operators.ranking import TOP_STATIONS, top_stations_per_group
 from ridelens.plans import dashboard, rollup
-from ridelens.sources.tables import read_panel_requests, read_ride_mart
+from ridelens.session import result_store
+from ridelens.sources.tables import read_panel_requests, table_path
 
 CATEGORY_KEYS = ("member_casual", "rideable_type")
 
@@ -132,7 +133,7 @@ def range_sums(
 
 def category_running_totals(trips: DataFrame) -> DataFrame:
     """Running totals of every trip measure per rider and bike type."""
-    daily = rollup.rollup_measures(rollup.daily_rollup(trips))
+    daily = rollup.rollup_measures(rollup.as_rollup(trips))
     return running_totals(daily, CATEGORY_KEYS, measures.MEASURES, last_trip_day(trips))
 
 
@@ -242,7 +243,7 @@ def trips_over_time_per_request(trips: DataFrame, requests: DataFrame) -> DataFr
     days = daily_requests.select(
         "request_id", "rider_types", "bike_types", F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias("ride_date")
     )
-    day_rollup = rollup.daily_rollup(trips).select("ride_date", *CATEGORY_KEYS, "trips")
+    day_rollup = rollup.as_rollup(trips).select("ride_date", *CATEGORY_KEYS, "trips")
     daily = (
         days.join(day_rollup, "ride_date")
         .where(selection(days))
@@ -290,15 +291,11 @@ def overall_trend_per_request(trips: DataFrame, requests: DataFrame) -> DataFram
     return trend.select("request_id", "first_trips", "last_trips", delta.alias("delta"), trend_direction(delta).alias("direction"))
 
 
-def top_start_stations_per_request(trips: DataFrame, requests: DataFrame, k: int = TOP_STATIONS) -> DataFrame:
+def top_start_stations_per_request(daily: DataFrame, requests: DataFrame, k: int = TOP_STATIONS) -> DataFrame:
+    """The busiest start stations per served request, from the daily rollup by station."""
     served = served_requests(requests)
     keys = [*CATEGORY_KEYS, "start_station_name"]
-    daily = (
-        trips.where(F.col("start_station_name").isNotNull())
-        .groupBy("ride_date", *keys)
-        .agg(F.count(F.lit(1)).alias("trips"))
-    )
-    last_day = last_trip_day(trips)
+    last_day = last_trip_day(daily)
     counts = range_sums(
         running_totals(daily, keys, ["trips"], last_day), request_ranges(served), ["request_id"],
         ["start_station_name"], ["trips"], last_day, selection(served),
@@ -341,13 +338,11 @@ def once_per_selection(panel, trips: DataFrame, requests: DataFrame, *args) -> D
     the selection as JSON text, which keeps NULL apart from an empty list
     and compares values exactly.
     """
-    selection = F.to_json(F.struct(*SELECTION_COLUMNS))
-    tagged = requests.select(
-        "*", F.min("request_id").over(Window.partitionBy(selection)).alias("representative")
-    )
-    representatives = tagged.where(F.col("request_id") == F.col("representative")).drop("representative")
+    keyed = requests.withColumn("selection", F.to_json(F.struct(*SELECTION_COLUMNS)))
+    lowest = keyed.groupBy("selection").agg(F.min("request_id").alias("representative"))
+    representatives = requests.join(lowest.select(F.col("representative").alias("request_id")), "request_id", "left_semi")
     out = panel(trips, representatives, *args)
-    members = tagged.select("request_id", "representative")
+    members = keyed.join(lowest, "selection").select("request_id", "representative")
     return members.join(out.withColumnRenamed("request_id", "representative"), "representative").select(
         *out.columns
     )
@@ -357,7 +352,9 @@ def once_per_selection(panel, trips: DataFrame, requests: DataFrame, *args) -> D
 
 
 def _inputs(spark: SparkSession, folder: str):
-    return read_ride_mart(spark, folder), read_panel_requests(spark, folder)
+    """The stored rollup of the folder's mart, computed if the mart has changed, and the saved requests."""
+    daily = rollup.cached_rollup(spark, table_path(folder, "ride_mart"), result_store(spark))
+    return daily, read_panel_requests(spark, folder)
 
 
 def validate_panel_requests_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,7 +390,8 @@ def weekday_weekend_per_request_from_tables(spark: SparkSession, folder: str) ->
 
 
 def top_start_stations_per_request_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return once_per_selection(top_start_stations_per_request, *_inputs(spark, folder))
+    daily = rollup.cached_station_rollup(spark, table_path(folder, "ride_mart"), result_store(spark))
+    return once_per_selection(top_start_stations_per_request, daily, read_panel_requests(spark, folder))
 
 
 def overall_trend_per_request_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,8 +23,10 @@ from pyspark.sql import types as T
 
 from ridelens.functions.columns import is_electric, is_member, is_weekend, month_start
 from ridelens.plans import load
+from ridelens.plans.store import stored_result
 from ridelens.schema import ROLLUP_COLUMNS, ROLLUP_KEYS
 from ridelens.session import ensure_checkpoint_folder
+from ridelens.sources.tables import read_mart_at
 
 ROLLUP_SCHEMA = T.StructType(
     [
@@ -48,6 +50,17 @@ def daily_rollup(trips: DataFrame) -> DataFrame:
     )
 
 
+def as_rollup(trips: DataFrame) -> DataFrame:
+    """The daily rollup of trip rows; a stored rollup is taken as it is."""
+    return trips if set(ROLLUP_COLUMNS) <= set(trips.columns) else daily_rollup(trips)
+
+
+def station_rollup(trips: DataFrame) -> DataFrame:
+    """Trips per day, rider type, bike type and known start station."""
+    keys = (*ROLLUP_KEYS, "start_station_name")
+    return trips.where(F.col("start_station_name").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"))
+
+
 def rollup_measures(rollup: DataFrame) -> DataFrame:
     """Rollup rows with the full set of additive trip measures."""
     trips = F.col("trips")
@@ -81,6 +94,21 @@ def read_rollup(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).parquet(location).select(*ROLLUP_COLUMNS)
 
 
+def cached_rollup(spark: SparkSession, mart_location: str, store_location: str) -> DataFrame:
+    """The rollup of the mart at ``mart_location``, computed only if the store has none for its present state."""
+    trips = read_mart_at(spark, mart_location)
+    location = stored_result(spark, store_location, "rollup", mart_location, lambda to: store_rollup(daily_rollup(trips), to))
+    return read_rollup(spark, location)
+
+
+def cached_station_rollup(spark: SparkSession, mart_location: str, store_location: str) -> DataFrame:
+    """Trips per day, categories and start station, kept like the rollup."""
+    trips = read_mart_at(spark, mart_location)
+    location = stored_result(
+        spark, store_location, "station-rollup", mart_location, lambda to: station_rollup(trips).write.parquet(to))
+    return spark.read.parquet(location)
+
+
 def refresh_rollup(
     spark: SparkSession, rollup_location: str, mart: DataFrame, result: load.LoadResult
 ) -> None:

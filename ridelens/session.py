@@ -58,3 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder."""
     return posixpath.join(checkpoint_root(spark), *parts)
+
+
+def result_store(spark: SparkSession) -> str:
+    """The shared folder of results that later calls and sessions can use again."""
+    return work_path(spark, "ridelens", "results")
