@@ -31,7 +31,7 @@ def fresh_work_folder(spark: SparkSession, job: str) -> str:
     return work_path(spark, "ridelens", f"{job}-{uuid.uuid4().hex}")
 
 
-def _mart_copy(spark: SparkSession, folder: str, work: str) -> str:
+def mart_copy(spark: SparkSession, folder: str, work: str) -> str:
     """Write the folder's mart as a date-partitioned table in the work folder."""
     location = posixpath.join(work, "mart")
     load.write_partitioned_mart(read_ride_mart(spark, folder), location)
@@ -72,11 +72,11 @@ def build_fact_trips_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_partitioned_mart_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_work_folder(spark, "mart")
-    return load.read_partitioned_mart(spark, _mart_copy(spark, folder, work))
+    return load.read_partitioned_mart(spark, mart_copy(spark, folder, work))
 
 
 def _loaded_mart(spark: SparkSession, folder: str, work: str) -> tuple[str, load.LoadResult]:
-    mart_location = _mart_copy(spark, folder, work)
+    mart_location = mart_copy(spark, folder, work)
     result = load.merge_deliveries(spark, mart_location, read_ride_landing(spark, folder), work)
     return mart_location, result
 
@@ -97,7 +97,7 @@ def load_reconciliation_from_tables(spark: SparkSession, folder: str) -> DataFra
 
 def resume_interrupted_load_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_work_folder(spark, "resume")
-    mart_location = _mart_copy(spark, folder, work)
+    mart_location = mart_copy(spark, folder, work)
     journal_location = posixpath.join(work, "journal")
     journal.write_journal_entries(read_load_journal(spark, folder), journal_location)
     return journal.resume_interrupted_load(
@@ -130,7 +130,7 @@ def cached_rollup_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_rollup_after_load_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_work_folder(spark, "refresh-rollup")
-    mart_location = _mart_copy(spark, folder, work)
+    mart_location = mart_copy(spark, folder, work)
     rollup_location = posixpath.join(work, "rollup")
     rollup.store_rollup(rollup.daily_rollup(load.read_partitioned_mart(spark, mart_location)), rollup_location)
     result = load.merge_deliveries(spark, mart_location, read_ride_landing(spark, folder), work)
