@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ridelens.llm.components import connected_components
 from ridelens.llm.corpus_counts import block_totals, count_over_corpus, pack_blocks, unpack_docs
 from ridelens.llm.tables import read_documents
-from ridelens.llm.text_arrays import chain, mix, word_hashes
+from ridelens.llm.text_arrays import chain, mix, text_slices, word_hashes
 
 MAX_MATCHES = 8
 COMPARE_COST = 50  # a full comparison against one entry of a shingle's document list
@@ -29,6 +29,7 @@ LEADERS = (1, 16)  # of each shingle's list, round by round
 # which can only be too high, so none is taken for unique that is not, and the order stays the same everywhere.
 COUNTED_BITS = np.uint64((1 << 64) - (1 << 20))
 FEW_PAIRS = 500_000
+SLICE_BYTES = 1 << 20  # texts of a block that are worked on at once
 
 
 class Shingles:
@@ -46,11 +47,19 @@ class Shingles:
             found.append(mix(chain(words, n)[first[texts]] + np.uint64(n)) if len(texts) else shingles[:0])
         self.hashes, place = np.unique(np.concatenate(found), return_inverse=True)
         pairs = np.unique(np.concatenate(of) * max(1, len(self.hashes)) + place)
-        self.doc, self.place = np.divmod(pairs, max(1, len(self.hashes)))
+        self.doc, self.place = (x.astype(np.int32) for x in np.divmod(pairs, max(1, len(self.hashes))))
         self.sizes = np.bincount(self.doc, minlength=len(counts))
         cells = self.hashes & COUNTED_BITS
         new = np.diff(cells, prepend=np.uint64(1)) != 0
-        self.cells, self.cell = cells[new], np.cumsum(new) - 1  # the cells, and the one of each hash
+        self.cells, self.cell = cells[new], np.cumsum(new, dtype=np.int32) - 1  # the cells, and the one of each hash
+
+
+def cells_of(found: list[Shingles]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct cells of several slices of a block, and how many documents' shingles fall into each."""
+    cells = np.concatenate([np.zeros(0, np.uint64), *[x.cells for x in found]])
+    counts = np.concatenate([np.zeros(0, np.int64), *[np.bincount(x.cell[x.place], minlength=len(x.cells)) for x in found]])
+    distinct, place = np.unique(cells, return_inverse=True)
+    return distinct, np.bincount(place, counts, len(distinct))
 
 
 def search_depth(costs: np.ndarray, first: int) -> int:
@@ -72,37 +81,47 @@ def shingle_documents(docs: DataFrame, shingle_words: int, percent: int) -> Data
     are null where no other document can be similar.
     """
 
-    def items(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        found = Shingles(texts, shingle_words)
-        return found.cells, np.bincount(found.cell[found.place], minlength=len(found.cells))[None]
+    def slices(block: pa.RecordBatch) -> list[pa.RecordBatch]:
+        return list(text_slices(block, limit=SLICE_BYTES))
+
+    def items(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        cells, counts = cells_of([Shingles(x, shingle_words) for x in slices(block)])
+        return cells, counts[None]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                texts = unpack_docs(row["docs"])
-                found = Shingles(texts, shingle_words)
-                common = block_totals(row["answers"], 1)[0].astype(np.int64)[found.cell[found.place]]
-                order = np.lexsort((found.place, common, found.doc))
-                hashes, others, sizes = found.hashes[found.place[order]], common[order] - 1, found.sizes
-                sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + np.uint64(k)))]) for k in (1, 2)]
-                ends = np.cumsum(sizes)
-                sums = [(x[ends] - x[ends - sizes]).view(np.int64).tolist() for x in sums]
-                firsts = sizes + percent * -sizes // 100 + 1  # size - ceil(size * percent / 100) + 1
-                known = np.concatenate([[0], np.cumsum(others > 0)])
-                shared = known[np.minimum(ends - sizes + firsts, ends)] > known[ends - sizes]
-                rows = []
-                for size, end, first, some, *own in zip(sizes.tolist(), ends.tolist(), firsts.tolist(), shared.tolist(), *sums, strict=True):
-                    if not some:
-                        rows.append((size, *own, None, None, None))
-                        continue
-                    costs = others[end - size : end]
-                    depth = search_depth(costs, first)
-                    early = np.flatnonzero(costs[: first + depth - 1] > 0).astype(np.int32)
-                    rows.append((size, *own, hashes[end - size : end].view(np.int64), early, depth))
-                columns = zip(*rows, strict=True)
-                types = pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32()
-                names = ["doc_id", "n_shingles", "sum1", "sum2", "shingles", "early", "matches"]
-                yield pa.RecordBatch.from_arrays([texts["doc_id"], *map(pa.array, columns, types)], names)
+            for n in range(batch.num_rows):
+                (row,) = batch.slice(n, 1).to_pylist()
+                parts = slices(unpack_docs(row["docs"]))
+                shingles = [Shingles(x, shingle_words) for x in parts]
+                cells, totals = cells_of(shingles)[0], block_totals(row["answers"], 1)[0].astype(np.int64)
+                del row
+                for texts, found in zip(parts, shingles, strict=True):
+                    yield describe_slice(texts, found, totals[np.searchsorted(cells, found.cells)])
+
+    def describe_slice(texts: pa.RecordBatch, found: Shingles, totals: np.ndarray) -> pa.RecordBatch:
+        common = totals[found.cell[found.place]]
+        order = np.lexsort((found.place, common, found.doc))
+        hashes, others, sizes = found.hashes[found.place[order]], common[order] - 1, found.sizes
+        sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + np.uint64(k)))]) for k in (1, 2)]
+        ends = np.cumsum(sizes)
+        sums = [(x[ends] - x[ends - sizes]).view(np.int64).tolist() for x in sums]
+        firsts = sizes + percent * -sizes // 100 + 1  # size - ceil(size * percent / 100) + 1
+        known = np.concatenate([[0], np.cumsum(others > 0)])
+        shared = known[np.minimum(ends - sizes + firsts, ends)] > known[ends - sizes]
+        rows = []
+        for size, end, first, some, *own in zip(sizes.tolist(), ends.tolist(), firsts.tolist(), shared.tolist(), *sums, strict=True):
+            if not some:
+                rows.append((size, *own, None, None, None))
+                continue
+            costs = others[end - size : end]
+            depth = search_depth(costs, first)
+            early = np.flatnonzero(costs[: first + depth - 1] > 0).astype(np.int32)
+            rows.append((size, *own, hashes[end - size : end].view(np.int64), early, depth))
+        columns = zip(*rows, strict=True)
+        types = pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32()
+        names = ["doc_id", "n_shingles", "sum1", "sum2", "shingles", "early", "matches"]
+        return pa.RecordBatch.from_arrays([texts["doc_id"], *map(pa.array, columns, types)], names)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_shingles long, sum1 long, sum2 long, shingles array<long>, early array<int>, matches int"
