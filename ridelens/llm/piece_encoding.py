@@ -1,10 +1,11 @@
 """Encode and decode whole documents with a SentencePiece model.
 
 Texts up to one stretch are encoded where they lie. Longer ones are cut into
-stretches that are searched as separate rows, joined by their small boundary
-matrices, and traced as separate rows again, so one giant text keeps many
-tasks busy and none of them holds it whole before the result row is put
-together.
+stretches that are searched as separate rows. Their small boundary matrices
+are combined into one for each span of stretches, the text's path is found
+over its spans and then inside each of them, and the stretches are traced as
+separate rows again. So one giant text keeps many tasks busy and none of them
+holds it whole before the result row is put together.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from ridelens.llm.piece_model import PieceModel, boundary_states, marked
+from ridelens.llm.piece_model import PieceModel, boundary_states, combine, marked
 from ridelens.llm.tables import read_documents
 from ridelens.llm.text_arrays import text_slices
 
 STRETCH = 1 << 14
+SPAN = 64  # stretches whose matrices one step combines
 
 
 @cache
@@ -40,33 +42,39 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, model: bytes, stretch: int = STRETCH) -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, stretch: int = STRETCH, decoded: str | None = None) -> DataFrame:
     """``pieces``: the piece numbers of each text, beside the columns of ``docs`` but text.
 
     Null and empty texts have no pieces. The numbers are those of the
-    SentencePiece library for the same model.
+    SentencePiece library for the same model. ``decoded`` names a further
+    column for the text that the pieces decode to, which the same pass finds.
     """
     long_text = F.length("text") > stretch
     kept = [c for c in docs.columns if c != "text"]
-    schema = StructType([*[docs.schema[c] for c in kept], StructField("pieces", ArrayType(IntegerType()))])
+    found = ["pieces", *([decoded] if decoded else [])]
+    types = [StructField("pieces", ArrayType(IntegerType())), StructField("decoded", StringType())]
+    schema = StructType([*[docs.schema[c] for c in kept], *[StructField(c, x.dataType) for c, x in zip(found, types, strict=False)]])
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_model(model).encode
+        tokenizer = load_model(model)
         for batch in batches:
             for part in text_slices(batch, limit=1 << 20):
-                found = encode([x or "" for x in part["text"].to_pylist()])
-                offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                pieces = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *found]))
-                yield pa.RecordBatch.from_arrays([*[part[c] for c in kept], pieces], [*kept, "pieces"])
+                numbers = tokenizer.encode([x or "" for x in part["text"].to_pylist()])
+                offsets = np.cumsum([0, *map(len, numbers)], dtype=np.int32)
+                columns = [pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *numbers]))]
+                if decoded:
+                    columns.append(pa.array([tokenizer.decode(x.tolist()) for x in numbers], pa.string()))
+                yield pa.RecordBatch.from_arrays([*[part[c] for c in kept], *columns], [*kept, *found])
 
     short = docs.filter(~F.coalesce(long_text, F.lit(False))).select(*kept, "text").mapInArrow(encode_batches, schema)
     giant = docs.filter(long_text).withColumn("_text_key", F.sha2("text", 256))
-    encoded = encode_long_texts(giant.select("_text_key", "text").dropDuplicates(["_text_key"]), model, stretch)
-    return short.unionByName(giant.drop("text").join(encoded, "_text_key").select(*kept, "pieces"))
+    encoded = encode_long_texts(giant.select("_text_key", "text").dropDuplicates(["_text_key"]), model, stretch, decoded is not None)
+    columns = [F.col(f"_{x.name}").alias(c) for c, x in zip(found, types, strict=False)]
+    return short.unionByName(giant.drop("text").join(encoded, "_text_key").select(*kept, *columns))
 
 
-def encode_long_texts(texts: DataFrame, model: bytes, stretch: int) -> DataFrame:
-    """Encode texts, each with a unique ``_text_key``, a stretch at a time."""
+def encode_long_texts(texts: DataFrame, model: bytes, stretch: int, decode: bool) -> DataFrame:
+    """_pieces and _decoded (null unless asked for) of texts, each with a unique ``_text_key``, found a stretch at a time."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reach = load_model(model).reach
@@ -85,25 +93,49 @@ def encode_long_texts(texts: DataFrame, model: bytes, stretch: int) -> DataFrame
             matrices = [pickle.dumps(find(*row)) for row in zip(batch["part"], batch["a"], batch["b"], strict=True)]
             yield batch[["_text_key", "number"]].assign(matrix=matrices)
 
-    def scan(stretches: pd.DataFrame) -> pd.DataFrame:
+    def load(stretches: pd.DataFrame) -> tuple[pd.DataFrame, list]:
         stretches = stretches.sort_values("number")
-        states = boundary_states([pickle.loads(x) for x in stretches["matrix"]])
+        return stretches, [pickle.loads(x) for x in stretches["matrix"]]
+
+    def combine_span(stretches: pd.DataFrame) -> pd.DataFrame:
+        stretches, matrices = load(stretches)
+        return stretches[["_text_key"]].head(1).assign(number=int(stretches["number"].iloc[0]) // SPAN, matrix=pickle.dumps(combine(matrices)))
+
+    def cross_text(spans: pd.DataFrame) -> pd.DataFrame:
+        spans, matrices = load(spans)
+        return spans[["_text_key"]].assign(span=spans["number"], ends=[pickle.dumps(x) for x in boundary_states(matrices)])
+
+    def cross_span(stretches: pd.DataFrame) -> pd.DataFrame:
+        stretches, matrices = load(stretches)
+        states = boundary_states(matrices, *pickle.loads(stretches["ends"].iloc[0]))
         return stretches[["_text_key", "number"]].assign(states=[pickle.dumps(x) for x in states])
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        follow = load_model(model).trace
+        tokenizer = load_model(model)
         for batch in batches:
             rows = zip(batch["part"], batch["a"], batch["b"], batch["states"], strict=True)
-            yield batch[["_text_key", "number"]].assign(pieces=[follow(t, a, b, *pickle.loads(s)) for t, a, b, s in rows])
+            pieces = [tokenizer.trace(t, a, b, *pickle.loads(s)) for t, a, b, s in rows]
+            texts = [tokenizer.joined(x.tolist()) if decode else None for x in pieces]
+            yield batch[["_text_key", "number"]].assign(pieces=pieces, decoded=texts)
 
     # The cut is kept, as it is read twice and texts are spread over tasks by stretch, not by document.
     parts = texts.mapInPandas(cut, "_text_key string, number int, part string, a int, b int").repartition(
         "_text_key", "number").checkpoint()
-    states = parts.mapInPandas(transfer, "_text_key string, number int, matrix binary").groupBy("_text_key").applyInPandas(
-        scan, "_text_key string, number int, states binary")
-    traced = parts.join(states, ["_text_key", "number"]).mapInPandas(trace, "_text_key string, number int, pieces array<int>")
-    joined = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("number", "pieces"))), lambda x: x.pieces))
-    return traced.groupBy("_text_key").agg(joined.alias("pieces"))
+    matrices = parts.mapInPandas(transfer, "_text_key string, number int, matrix binary").withColumn(
+        "span", F.floor(F.col("number") / SPAN).cast("int")).checkpoint()
+    ends = (
+        matrices.groupBy("_text_key", "span").applyInPandas(combine_span, "_text_key string, number int, matrix binary")
+        .groupBy("_text_key").applyInPandas(cross_text, "_text_key string, span int, ends binary")
+    )
+    states = matrices.join(ends, ["_text_key", "span"]).groupBy("_text_key", "span").applyInPandas(
+        cross_span, "_text_key string, number int, states binary")
+    traced = parts.join(states, ["_text_key", "number"]).mapInPandas(
+        trace, "_text_key string, number int, pieces array<int>, decoded string")
+    in_order = F.array_sort(F.collect_list(F.struct("number", "pieces", "decoded")))
+    text = F.array_join(F.transform("rows", lambda x: x.decoded), "")
+    return traced.groupBy("_text_key").agg(in_order.alias("rows")).select(
+        "_text_key", F.flatten(F.transform("rows", lambda x: x.pieces)).alias("_pieces"),
+        F.when(F.startswith(text, F.lit(" ")), F.substr(text, F.lit(2))).otherwise(text).alias("_decoded"))
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -130,7 +162,7 @@ def encode_corpus(docs: DataFrame, model: bytes | None = None) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece numbers of every whole document, and the SHA-256 digest of the text they decode to."""
-    model = read_model()
-    encoded = encode_corpus(read_documents(spark, folder), model)
-    decoded = decode_pieces(encoded.withColumn("_encoded", F.col("pieces")), model)
-    return decoded.select("doc_id", "n_pieces", F.col("_encoded").alias("pieces"), F.sha2("text", 256).alias("text_digest"))
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    encoded = encode_texts(docs, read_model(), decoded="decoded")
+    return encoded.select(
+        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", F.sha2("decoded", 256).alias("text_digest"))

@@ -21,7 +21,7 @@ import sentencepiece
 SPACE = "▁"
 SEGMENT = re.compile(f"{SPACE}+[^{SPACE}\n\t]*|[^{SPACE}\n\t]+|[\n\t]")
 WORD_START = re.compile(f"[^{SPACE}]{SPACE}")
-CACHE_SIZE = 400_000
+CACHE_SIZE = 200_000
 SHORT = 64
 NEVER = float("inf")
 MERGED_AT_ONCE = 1 << 12
@@ -29,6 +29,8 @@ MERGED_AT_ONCE = 1 << 12
 # A boundary state: how far the piece that crosses or touches the boundary reaches beyond it, and the piece.
 State = tuple[int, str]
 START: State = (0, "")
+# The max-plus matrix of a stretch: the pairs of boundary states, at its start and end, that an allowed path joins.
+Transfer = list[tuple[State, State]]
 
 
 class MergeTable:
@@ -144,7 +146,7 @@ class PieceModel:
     def stay_apart(self, left: str, right: str) -> bool:
         found = self.apart.get((left, right))
         if found is None:
-            if len(self.apart) > 4 * CACHE_SIZE:
+            if len(self.apart) > CACHE_SIZE:
                 self.apart.clear()
             found = self.apart[left, right] = self.merge(left + right) == [x for x in (left, right) if x]
         return found
@@ -212,10 +214,14 @@ class PieceModel:
         """Piece numbers of whole texts."""
         return self.encode_marked([marked(text) for text in texts])
 
+    def joined(self, numbers: list[int]) -> str:
+        """The text of piece numbers as it stands inside a longer one."""
+        texts = self.texts
+        return b"".join([texts[i] for i in numbers]).decode(errors="replace")
+
     def decode(self, numbers: list[int]) -> str:
         """The text of piece numbers, without the space that encoding puts first."""
-        texts = self.texts
-        return b"".join([texts[i] for i in numbers]).decode(errors="replace").removeprefix(" ")
+        return self.joined(numbers).removeprefix(" ")
 
     # Long texts: each stretch comes with ``reach`` characters on either side.
 
@@ -238,7 +244,7 @@ class PieceModel:
             last -= 1
         return first.start() + 1, last
 
-    def transfer(self, text: str, start: int, end: int) -> list[tuple[State, State]]:
+    def transfer(self, text: str, start: int, end: int) -> Transfer:
         """The max-plus matrix of the stretch [start, end): the pairs of boundary states joined by an allowed path."""
         entries = self.crossing(text, start) if start else [START]
         leaves = self.crossing(text, end)
@@ -270,12 +276,25 @@ def marked(text: str) -> str:
     return SPACE + text.replace(" ", SPACE) if text else ""
 
 
-def boundary_states(transfers: list[list[tuple[State, State]]]) -> list[tuple[State, State]]:
-    """The entry and exit states of every stretch on the only path through all of them."""
-    reached = [{START}]
+def combine(transfers: list[Transfer]) -> Transfer:
+    """The matrix of several stretches in a row: the product of theirs, which may be taken in any grouping."""
+
+    def product(left: Transfer, right: Transfer) -> Transfer:
+        onward: dict[State, list[State]] = {}
+        for entry, leave in right:
+            onward.setdefault(entry, []).append(leave)
+        return list(dict.fromkeys((u, w) for u, v in left for w in onward.get(v, ())))
+
+    return reduce(product, transfers)
+
+
+def boundary_states(transfers: list[Transfer], entry: State = START, leave: State | None = None) -> Transfer:
+    """The entry and exit states of every stretch on the only path through all of them; by default to the text's end."""
+    reached = [{entry}]
     for pairs in transfers:
-        reached.append({leave for entry, leave in pairs if entry in reached[-1]})
-    (leave,) = [x for x in reached[-1] if x[0] == 0]
+        reached.append({v for u, v in pairs if u in reached[-1]})
+    if leave is None:
+        (leave,) = [x for x in reached[-1] if x[0] == 0]
     out = []
     for pairs, before in zip(reversed(transfers), reversed(reached[:-1]), strict=True):
         (entry,) = [u for u, v in pairs if v == leave and u in before]
