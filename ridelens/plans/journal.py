@@ -10,10 +10,11 @@ started, was stopped or failed.
 Resuming writes a ``started`` entry per pending delivery, merges them into
 the mart, and writes a ``committed`` entry per delivery. The journal is
 stored partitioned by (run_id, status) and each entry overwrites its own
-partition, so repeating a step never duplicates an entry. A pending
-delivery that already has an open run (started, never ended) keeps that run
-id, so a restart after a stop at any point finishes the same runs and ends in
-the same mart and journal.
+partition, so repeating a step never duplicates an entry. Run ids are dealt
+out and stored in the work folder before anything else, as entries with the
+status ``planned``. A pending delivery that already has an open run (planned
+or started, never ended) keeps that run id, so a restart after a stop at any
+point finishes the same runs and ends in the same mart and journal.
 """
 
 from __future__ import annotations
@@ -126,9 +127,14 @@ def resume_interrupted_load(
     have not landed yet gets no entry and stays pending.
     """
     run = uuid.uuid4().hex
+    plan_location = posixpath.join(work_location, "planned-runs")
+    spark.createDataFrame([], JOURNAL_SCHEMA).write.mode("ignore").parquet(plan_location)
+    known = read_journal(spark, journal_location).unionByName(spark.read.schema(JOURNAL_SCHEMA).parquet(plan_location))
     pending_location = posixpath.join(work_location, f"pending-{run}")
-    pending_deliveries(landing_files, read_journal(spark, journal_location)).write.parquet(pending_location)
+    pending_deliveries(landing_files, known).write.parquet(pending_location)
     pending = spark.read.parquet(pending_location)
+    # One file, so the plan is either stored whole or not at all.
+    _entries(pending, "planned").coalesce(1).write.mode("append").parquet(plan_location)
 
     counts_location = posixpath.join(work_location, f"pending-counts-{run}")
     delivery_row_counts(pending, raw).write.parquet(counts_location)

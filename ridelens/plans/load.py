@@ -223,6 +223,9 @@ class LoadResult:
     emptied_days: list
 
 
+PLAN_SCHEMA = "at bigint, contents string, emptied array<date>"
+
+
 def _plan_location(table: str, work_location: str) -> str:
     return posixpath.join(work_location, f"overwrite-{table}")
 
@@ -230,34 +233,42 @@ def _plan_location(table: str, work_location: str) -> str:
 def _write_plan(spark: SparkSession, table: str, work_location: str, contents: str | None, emptied: list) -> None:
     """Append the overwrite that is due, or with no contents that none is."""
     row = [(time.time_ns(), contents, emptied)]
-    plan = spark.createDataFrame(row, "at bigint, contents string, emptied array<date>")
+    plan = spark.createDataFrame(row, PLAN_SCHEMA)
     plan.coalesce(1).write.mode("append").parquet(_plan_location(table, work_location))
 
 
-def finish_overwrite(spark: SparkSession, table: str, work_location: str) -> None:
+def finish_overwrite(
+    spark: SparkSession, table: str, work_location: str, column: str = "ride_date", arrange=clustered_for_mart
+) -> None:
     """Carry out the latest stored overwrite of ``table``, if it has not ended.
 
-    Spark removes a day's old files before it moves the new ones in. A merge
-    that stops in between leaves its day contents and this plan behind, and
-    the next merge with the same work folder completes it before anything else.
+    Spark removes a partition's old files before it moves the new ones in. A
+    job that stops in between leaves its contents and this plan behind, and
+    the next one with the same work folder completes it before anything else.
+    ``arrange`` deals the stored rows over the tasks that write them: files
+    are read back in pieces of any size, so the order has to be made here.
     """
     location = _plan_location(table, work_location)
-    spark.createDataFrame([], "at bigint, contents string, emptied array<date>").write.mode("ignore").parquet(location)
+    spark.createDataFrame([], PLAN_SCHEMA).write.mode("ignore").parquet(location)
     plan = spark.read.parquet(location).orderBy(F.desc("at")).first()
     if plan is None or plan.contents is None:
         return
-    # The sort restores, for the writer, the order each task already holds.
-    (
-        spark.read.schema(MART_SCHEMA).parquet(plan.contents)
-        .sortWithinPartitions(*MART_RANGE_KEYS)
-        .select(*spark.table(table).columns)
-        .write.insertInto(table, overwrite=True)
-    )
-    drop_partitions(spark, table, "ride_date", plan.emptied)
+    schema = spark.table(table).schema
+    rows = arrange(spark.read.schema(schema).parquet(plan.contents))
+    rows.select(*schema.fieldNames()).write.insertInto(table, overwrite=True)
+    drop_partitions(spark, table, column, plan.emptied)
     spark.catalog.refreshTable(table)
     _write_plan(spark, table, work_location, None, [])
 
 
+def overwrite_partitions(
+    spark: SparkSession, table: str, work_location: str, contents: str, emptied: list, column: str = "ride_date", arrange=clustered_for_mart
+) -> None:
+    """Replace the partitions of ``table`` that the rows stored at ``contents`` belong to, and drop the ``emptied`` ones."""
+    _write_plan(spark, table, work_location, contents, emptied)
+    finish_overwrite(spark, table, work_location, column, arrange)
+
+
 def merge_deliveries(spark: SparkSession, mart_location: str, raw: DataFrame, work_location: str) -> LoadResult:
     """Merge the current deliveries in ``raw`` into the mart at ``mart_location``.
 
@@ -297,10 +308,9 @@ def merge_deliveries(spark: SparkSession, mart_location: str, raw: DataFrame, wo
     kept = mart.where(F.col("ride_date").isin(*days)).where(~F.coalesce(F.col("source_file").isin(*names), F.lit(False)))
     # The new day contents are stored first, so the overwrite never reads the days it replaces.
     contents = posixpath.join(run, "contents")
-    clustered_for_mart(kept.unionByName(facts)).write.parquet(contents)
+    kept.unionByName(facts).write.parquet(contents)
     emptied = [r.ride_date for r in changed.where(F.col("rows_after") == 0).select("ride_date").collect()]
-    _write_plan(spark, table, work_location, contents, emptied)
-    finish_overwrite(spark, table, work_location)
+    overwrite_partitions(spark, table, work_location, contents, emptied)
     return LoadResult(changed, emptied)
 
 

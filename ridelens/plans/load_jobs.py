@@ -142,10 +142,11 @@ def refresh_rollup_after_load_from_tables(spark: SparkSession, folder: str) -> D
 
 
 def landing_delivery_profile_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile every delivery and store the report next to the raw layer."""
+    """Land every delivery, profile the raw layer and store the report next to it."""
     work = fresh_work_folder(spark, "profile")
-    location = posixpath.join(work, "raw_profile")
-    quality.landing_delivery_profile(read_ride_landing(spark, folder)).write.parquet(location)
+    raw_location, location = posixpath.join(work, "raw"), posixpath.join(work, "raw_profile")
+    load.land_raw_files(read_ride_landing(spark, folder), raw_location)
+    quality.landing_delivery_profile(load.read_raw_layer(spark, raw_location)).write.parquet(location)
     return spark.read.parquet(location)
 
 

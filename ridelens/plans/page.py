@@ -1,21 +1,19 @@
 """Every panel of the dashboard for one filter state, in one run.
 
-The trip mart is scanned twice in total: once for the daily rollup of the
-date range by rider and bike type (which every panel but the station
-ranking can be answered from, since member, electric and weekend flags
-follow from the keys and the date), and once for the station ranking. The
-rollup is written to a work folder and read back, so every panel reuses it
-instead of rescanning trips; its size is bounded by days times category
-combinations, not by trips.
+The page reads no trips. Two rollups are stored until the mart changes: the
+daily one by rider and bike type, which every panel but the station ranking
+can be answered from (member, electric and weekend flags follow from the keys
+and the date), and one by start station as well. Their sizes are bounded by
+days times categories (and stations), not by trips.
 
 The result has one row per panel row: (panel, row, payload) where payload
-is the panel row as JSON, so all panels travel in one DataFrame.
+is the panel row as JSON, so all panels travel in one DataFrame. The first
+panel, ``filter_domains``, holds the choices that the filters offer.
 """
 
 from __future__ import annotations
 
-import posixpath
-import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,8 +22,8 @@ from ridelens.functions.columns import day_type, month_start, rounded_percent
 from ridelens.operators import measures, ranking, series
 from ridelens.operators.filters import DEFAULT_FILTER, TripFilter, category_predicate, filter_trips
 from ridelens.plans import dashboard, rollup
-from ridelens.session import work_path
-from ridelens.sources.tables import read_ride_mart
+from ridelens.session import result_store
+from ridelens.sources.tables import table_path
 
 
 def _category_selection(flt: TripFilter) -> Column:
@@ -98,24 +96,16 @@ def dashboard_panels(day_rollup: DataFrame, top_stations: DataFrame, flt: TripFi
     ]
 
 
-def dashboard_page(
-    spark: SparkSession, trips: DataFrame, work_location: str, flt: TripFilter = DEFAULT_FILTER, grain=None
-) -> DataFrame:
-    """All panels for one filter state as (panel, row, payload) rows."""
-    location = posixpath.join(work_location, f"page-rollup-{uuid.uuid4().hex}")
-    dated = trips.where(flt.date_predicate())
-    rollup.rollup_measures(rollup.daily_rollup(dated)).write.parquet(location)
-    day_rollup = spark.read.parquet(location)
-    top = ranking.top_start_stations(filter_trips(trips, flt))
-    panels = dashboard_panels(day_rollup, top, flt, grain)
-    out = None
-    for name, df, order in panels:
-        p = _panel(name, df, order)
-        out = p if out is None else out.unionByName(p)
-    return out
+def dashboard_page(daily: DataFrame, stations: DataFrame, flt: TripFilter = DEFAULT_FILTER, grain=None) -> DataFrame:
+    """All panels for one filter state as (panel, row, payload) rows, from the daily and the station rollup."""
+    counts = filter_trips(stations, flt).groupBy("start_station_name").agg(F.sum("trips").alias("trip_count"))
+    top = counts.orderBy(*ranking.station_order()).limit(ranking.TOP_STATIONS)
+    dated = rollup.rollup_measures(daily.where(flt.date_predicate()))
+    panels = [("filter_domains", dashboard.filter_domains(daily), None), *dashboard_panels(dated, top, flt, grain)]
+    return reduce(DataFrame.unionByName, [_panel(*panel) for panel in panels])
 
 
 def dashboard_page_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Every panel of the default selection, sharing the two scans of the mart."""
-    work = work_path(spark, "ridelens", f"page-{uuid.uuid4().hex}")
-    return dashboard_page(spark, read_ride_mart(spark, folder), work)
+    """Every panel of the default selection, from the stored rollups of the folder's mart."""
+    mart, store = table_path(folder, "ride_mart"), result_store(spark)
+    return dashboard_page(rollup.cached_rollup(spark, mart, store), rollup.cached_station_rollup(spark, mart, store))

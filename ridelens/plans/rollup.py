@@ -9,14 +9,17 @@ electric flags follow from the keys and the weekend flag from the date).
 It is stored partitioned by month, a few hundred rows per file. After a
 load, only the days the load changed are recomputed from the mart; the other
 days of the affected months are carried over from the stored rollup. The new
-month contents are checkpointed in the shared checkpoint folder before they
-replace the stored months, so a refresh never overwrites what it is reading
-and a rerun after a stop gives the same rollup. Days left empty disappear with their month's
+month contents are stored in the shared checkpoint folder, with a plan, before
+they replace the stored months, so a refresh never overwrites what it is
+reading and the next one completes it after a stop. Days left empty disappear with their month's
 rewrite, and months left empty are dropped.
 """
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +28,7 @@ from ridelens.functions.columns import is_electric, is_member, is_weekend, month
 from ridelens.plans import load
 from ridelens.plans.store import stored_result
 from ridelens.schema import ROLLUP_COLUMNS, ROLLUP_KEYS
-from ridelens.session import ensure_checkpoint_folder
+from ridelens.session import work_path
 from ridelens.sources.tables import read_mart_at
 
 ROLLUP_SCHEMA = T.StructType(
@@ -75,14 +78,18 @@ def rollup_measures(rollup: DataFrame) -> DataFrame:
     )
 
 
-def _by_month(rollup: DataFrame) -> DataFrame:
-    return rollup.select(*ROLLUP_COLUMNS, month_start().alias("month")).repartition("month")
+def _with_month(rollup: DataFrame) -> DataFrame:
+    return rollup.select(*ROLLUP_COLUMNS, month_start().alias("month"))
+
+
+def _one_task_a_month(rows: DataFrame) -> DataFrame:
+    return rows.repartition("month")
 
 
 def store_rollup(rollup: DataFrame, location: str) -> None:
     """Write the rollup as a new table partitioned by month."""
     (
-        _by_month(rollup)
+        _one_task_a_month(_with_month(rollup))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("month")
@@ -116,28 +123,21 @@ def refresh_rollup(
 
     The changed days (bounded by the calendar) pass through the driver as a
     literal list, so both the mart scan and the rollup scan prune to the
-    partitions they touch.
+    partitions they touch. A refresh that stops while months are replaced is
+    completed by the next one.
     """
+    table = load.partitioned_table(spark, "ridelens_rollup_", rollup_location, STORED_SCHEMA, "month")
+    work = work_path(spark, "ridelens", "rollup-refresh")
+    load.finish_overwrite(spark, table, work, "month", _one_task_a_month)
     days = [r.ride_date for r in result.changed_days.select("ride_date").collect()]
     if not days:
         return
-    ensure_checkpoint_folder(spark)
     months = sorted({d.replace(day=1) for d in days})
-    table = load.partitioned_table(spark, "ridelens_rollup_", rollup_location, STORED_SCHEMA, "month")
-    kept = (
-        spark.table(table)
-        .where(F.col("month").isin(*months))
-        .where(~F.col("ride_date").isin(*days))
-        .select(*ROLLUP_COLUMNS)
-    )
+    kept = spark.table(table).where(F.col("month").isin(*months)).where(~F.col("ride_date").isin(*days)).select(*ROLLUP_COLUMNS)
     fresh = daily_rollup(mart.where(F.col("ride_date").isin(*days)))
-    # The checkpoint materialises the new month contents and cuts the
-    # lineage, so the overwrite never reads the months it replaces.
-    staged = _by_month(kept.unionByName(fresh)).checkpoint(eager=True)
-    (
-        staged.select(*spark.table(table).columns)
-        .write.insertInto(table, overwrite=True)
-    )
-    filled = {r.month for r in staged.select("month").distinct().collect()}
-    load.drop_partitions(spark, table, "month", [m for m in months if m not in filled])
-    spark.catalog.refreshTable(table)
+    # The new month contents are stored first, so the overwrite never reads the months it replaces.
+    contents = posixpath.join(work, f"months-{uuid.uuid4().hex}")
+    _with_month(kept.unionByName(fresh)).write.parquet(contents)
+    filled = {r.month for r in spark.read.parquet(contents).select("month").distinct().collect()}
+    emptied = [m for m in months if m not in filled]
+    load.overwrite_partitions(spark, table, work, contents, emptied, "month", _one_task_a_month)

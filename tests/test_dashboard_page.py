@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelens.plans import dashboard, page
 from tests.conftest import table_folder
 
-PANELS = ("kpi_summary", "kpi_cards", "month_over_month", "trips_by_rider_type", "trips_over_time", "bike_mix_monthly",
+PANELS = ("filter_domains", "kpi_summary", "kpi_cards", "month_over_month", "trips_by_rider_type", "trips_over_time", "bike_mix_monthly",
           "weekday_weekend_split", "top_start_stations", "insight_bullets", "overall_trend")
 
 

@@ -1,9 +1,11 @@
 """The load pipeline on small CSV deliveries written by the tests."""
 
 import datetime as dt
+import glob
 import os
 import posixpath
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,18 +126,34 @@ def test_redelivery_withdraws_old_rows_and_drops_emptied_days(spark, deliveries,
     assert "ride_date=2024-02-29" not in os.listdir(mart_location)
 
 
-def test_mart_days_are_ordered_by_rider_then_bike(spark, scratch):
-    location = posixpath.join(scratch, "mart")
-    load.write_partitioned_mart(mart_frame(spark, EDGE_TRIPS * 3), location)
-    for day in os.listdir(location):
-        if not day.startswith("ride_date="):
-            continue
-        for part in sorted(os.listdir(posixpath.join(location, day))):
-            if not part.endswith(".parquet"):
-                continue
-            rows = spark.read.parquet(posixpath.join(location, day, part)).collect()
-            keys = [((r.member_casual is not None, r.member_casual or ""), (r.rideable_type is not None, r.rideable_type or "")) for r in rows]
-            assert keys == sorted(keys)
+def files_per_day_in_order(location) -> int:
+    """Check the order of every day over its files, one after the other; returns the largest number of files of a day."""
+    most = 0
+    for day in glob.glob(f"{location}/ride_date=*"):
+        files = sorted(glob.glob(f"{day}/*.parquet"))
+        rows = [row for file in files for row in pq.ParquetFile(file).read(["member_casual", "rideable_type"]).to_pylist()]
+        keys = [tuple((value is not None, value or "") for value in row.values()) for row in rows]
+        assert keys == sorted(keys)
+        most = max(most, len(files))
+    return most
+
+
+@pytest.fixture
+def many_writers(spark):
+    """Shuffle partitions stay apart for one test, so large days are written by several tasks."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    yield spark
+    spark.conf.set(key, "true")
+
+
+def test_mart_days_are_ordered_by_rider_then_bike_also_after_a_merge(many_writers, deliveries, scratch):
+    spark, location = many_writers, posixpath.join(scratch, "mart")
+    trips = [(dt.date(2024, 1, 31), rider, bike, "A", n) for n in range(200) for rider in ("member", "casual", None) for bike in ("x", "y")]
+    load.write_partitioned_mart(mart_frame(spark, EDGE_TRIPS * 3 + trips), location)
+    assert files_per_day_in_order(location) > 1
+    load.merge_deliveries(spark, location, read_monthly_csv(spark, [deliveries[1]]), scratch)
+    assert files_per_day_in_order(location) > 1
 
 
 def test_rollup_refresh_equals_rollup_of_merged_mart(spark, deliveries, scratch):

@@ -2,12 +2,12 @@
 
 import pytest
 
-from ridelens.plans import answers, dashboard, fleet, load_jobs, requests
+from ridelens.plans import answers, dashboard, delivery_changes, fleet, load_jobs, requests, stations
 from ridelens.streaming import jobs as streaming_jobs
 from tests.conftest import table_folder
 from tests.oracle import compare, duck, oracle_names, oracle_sql
 
-JOB_MODULES = (answers, dashboard, fleet, load_jobs, requests, streaming_jobs)
+JOB_MODULES = (answers, dashboard, delivery_changes, fleet, load_jobs, requests, stations, streaming_jobs)
 
 
 def job(name):
