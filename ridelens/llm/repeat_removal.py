@@ -5,13 +5,14 @@ that equal passages lie in phrases with equal triggers. Phrases whose trigger
 stands in one place only are never looked at again. The others form a
 dictionary, in which identical phrases of a block appear once; its stretches
 are sorted together with their places in the corpus, which tells for each
-whether it has been seen before.
+whether it has been seen before. Phrases of very common triggers are first
+reduced to one of each kind over the whole corpus, and only these are compared.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -23,10 +24,11 @@ from ridelens.llm.corpus_counts import block_totals, count_over_corpus, pack_blo
 from ridelens.llm.phrase_parse import LENGTH, parse
 from ridelens.llm.tables import read_documents
 from ridelens.llm.text_arrays import mix, running_hash, span_hashes
+from ridelens.session import work_path
 
-# Phrases of a trigger found in more places are dealt out stretch by stretch instead of by trigger.
-COMMON = 20_000
+COMMON = 20_000  # phrases with the same trigger that one task may compare
 NO_ID = -(1 << 63)
+SPAN = ["block", "row", "start", "end"]
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -41,37 +43,55 @@ def trigger_items(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_phrases(docs: pa.RecordBatch, totals: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
-    """Phrases of a block that may repeat: id, row, start, stretches, key, and phrase, which is null for later copies in the block."""
+    """Phrases of a block that may repeat: id, row, start, stretches, phrase, common and key.
+
+    ``common`` is the trigger of a phrase where it is a very common one, else
+    0. Such phrases meet by what they are (``key``), all others by trigger. A
+    later copy in the block has no phrase: it is settled, and any task can report it.
+    """
     ids = docs["doc_id"].fill_null(NO_ID).to_numpy(zero_copy_only=False)
-    found = [pd.DataFrame({"id": ids[:0], "row": [], "start": [], "stretches": [], "key": [], "same": [], "phrase": []})]
+    found = [pd.DataFrame({"id": ids[:0], "row": [], "start": [], "stretches": [], "common": [], "key": [], "same": [], "phrase": []})]
     for x in parse(docs):
         total = totals[np.searchsorted(hashes, x.trigger)]
-        some, cut = total > 1, total > COMMON
-        whole = np.flatnonzero(some & ~cut)
-        pieces = x.stretches[cut]
-        row = np.concatenate([x.row[whole], np.repeat(x.row[cut], pieces)])
-        at = np.concatenate([x.at[whole], ranges(x.at[cut], pieces)])
-        start = np.concatenate([x.start[whole], ranges(x.start[cut], pieces)])
-        stretches = np.concatenate([x.stretches[whole], np.ones(int(pieces.sum()), np.int64)])
-        same = span_hashes(running_hash(x.raw), at, at + stretches + LENGTH - 1)
-        key = np.concatenate([x.trigger[whole], same[len(whole) :]])
+        some = np.flatnonzero(total > 1)
+        at, end = x.at[some], x.at[some] + x.stretches[some] + LENGTH - 1
+        same = span_hashes(running_hash(x.raw), at, end)
+        common = np.where(total[some] > COMMON, x.trigger[some], np.uint64(0))
         raw = x.raw.tobytes()
-        phrase = [raw[a:b] for a, b in zip(at.tolist(), (at + stretches + LENGTH - 1).tolist(), strict=True)]
-        found.append(pd.DataFrame({"id": ids[row], "row": row, "start": start, "stretches": stretches, "key": key, "same": same, "phrase": phrase}))
+        found.append(pd.DataFrame({
+            "id": ids[x.row[some]], "row": x.row[some], "start": x.start[some], "stretches": x.stretches[some], "common": common.view(np.int64),
+            "key": np.where(common, same, x.trigger[some]), "same": same,
+            "phrase": [raw[a:b] for a, b in zip(at.tolist(), end.tolist(), strict=True)],
+        }))
     out = pd.concat(found[1:] or found, ignore_index=True).sort_values(["id", "row", "start"], ignore_index=True)
     later = out.duplicated("same")
     out.loc[later, "phrase"] = None
-    out.loc[later, "key"] = mix(np.flatnonzero(later).astype(np.uint64))  # settled, so any task can report them
+    out.loc[later, "common"] = 0
+    out.loc[later, "key"] = mix(np.flatnonzero(later).astype(np.uint64))
     return out.drop(columns="same")
 
 
+def whole_spans(phrases: pd.DataFrame) -> pd.DataFrame:
+    """The byte ranges of whole phrases: block, row, start, end."""
+    return phrases[["block", "row", "start"]].assign(end=phrases["start"] + phrases["stretches"] + LENGTH - 1)
+
+
+def settle(phrases: pd.DataFrame) -> pd.DataFrame:
+    """Byte ranges that stand earlier, and the first phrase of each kind of a common trigger, whose ``end`` is -1."""
+    common = phrases["common"] != 0
+    some = phrases[common].sort_values(["id", "block", "row", "start"])
+    again = some["phrase"].duplicated()
+    spans = pd.concat([seen_before(phrases[~common]), whole_spans(some[again])], ignore_index=True)
+    spans = spans.assign(id=0, stretches=0, common=0, phrase=None)
+    return pd.concat([spans, some[~again].assign(end=-1)[spans.columns]], ignore_index=True)
+
+
 def seen_before(phrases: pd.DataFrame) -> pd.DataFrame:
     """The byte ranges (block, row, start, end) of all stretches that stand earlier, given all phrases that could hold them."""
     phrases = phrases.sort_values(["id", "block", "row", "start"], ignore_index=True)
     first = (phrases["phrase"].notna() & ~phrases["phrase"].duplicated()).to_numpy(bool)
     later, phrases = phrases[~first], phrases[first]
-    full = pd.DataFrame({"block": later["block"], "row": later["row"], "start": later["start"],
-                         "end": later["start"] + later["stretches"] + LENGTH - 1})
+    full = whole_spans(later)
     if phrases.empty:
         return full
     raw = np.frombuffer(b"".join(phrases["phrase"]), np.uint8)
@@ -95,6 +115,23 @@ def seen_before(phrases: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([full, parts], ignore_index=True)
 
 
+def to_compare(phrases: DataFrame) -> DataFrame:
+    """Phrases of common triggers, one of each kind, under the ``key`` by which they meet.
+
+    That is the trigger, if one task can hold its phrases. Those of the few
+    triggers with more are cut into stretches, which meet by their bytes.
+    """
+    kinds = phrases.groupBy("common").agg(F.count("*").alias("kinds")).filter("kinds > 1")
+    counted = phrases.join(kinds, "common")
+    whole = counted.filter(F.col("kinds") <= COMMON).withColumn("key", F.col("common"))
+    cut = counted.filter(F.col("kinds") > COMMON).withColumn("at", F.explode(F.sequence(F.lit(0), F.col("stretches").cast("int") - 1)))
+    cut = cut.withColumns({
+        "start": F.col("start") + F.col("at"), "stretches": F.lit(1).cast("long"),
+        "phrase": F.substring("phrase", F.col("at") + 1, F.lit(LENGTH))}).withColumn("key", F.xxhash64("phrase"))
+    columns = ["id", "block", "row", "start", "stretches", "phrase", "key"]
+    return whole.select(*columns).unionByName(cut.select(*columns))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut every byte covered by a 100-byte string that also starts earlier.
 
@@ -110,7 +147,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for entry in batch.to_pylist():
+            for n in range(batch.num_rows):
+                (entry,) = batch.slice(n, 1).to_pylist()
                 texts = unpack_docs(entry["docs"])
                 hashes, _ = trigger_items(texts)
                 out = repeated_phrases(texts, block_totals(entry["answers"], 1)[0], hashes)
@@ -138,14 +176,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)]
                 yield pa.RecordBatch.from_arrays([texts["doc_id"], *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    fields = [("id", pa.int64()), ("row", pa.int64()), ("start", pa.int64()), ("stretches", pa.int64()),
-              ("phrase", pa.binary()), ("bucket", pa.int64()), ("block", pa.int64())]
-    schema = pa.schema(fields)
+    fields = "id long, row long, start long, stretches long, common long, phrase binary, bucket long, block long"
+    schema = pa.schema([(x.split()[0], pa.binary() if x.endswith("binary") else pa.int64()) for x in fields.split(", ")])
+    settled = work_path(docs.sparkSession, f"phrases-{uuid4().hex}")
+    count_over_corpus(blocks, trigger_items).mapInArrow(find, fields).groupBy("bucket").applyInPandas(
+        settle, "block long, row long, start long, end long, id long, stretches long, common long, phrase binary").write.parquet(settled)
+    stored = docs.sparkSession.read.parquet(settled)
+    compared = to_compare(stored.filter("end < 0")).withColumn("bucket", F.pmod("key", F.lit(n_buckets)))
     spans = (
-        count_over_corpus(blocks, trigger_items)
-        .mapInArrow(find, "id long, row long, start long, stretches long, phrase binary, bucket long, block long")
-        .groupBy("bucket")
-        .applyInPandas(seen_before, "block long, row long, start long, end long")
+        stored.filter("end >= 0").select(*SPAN)
+        .unionByName(compared.groupBy("bucket").applyInPandas(seen_before, "block long, row long, start long, end long"))
         .groupBy("block")
         .agg(F.collect_list(F.struct("row", "start", "end")).alias("spans"))
     )
