@@ -11,6 +11,7 @@ documents to compare in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from ridelens.llm.text_arrays import chain, mix, text_slices, word_hashes
 
 MAX_MATCHES = 8
 COMPARE_COST = 50  # a full comparison against one entry of a shingle's document list
-LEADERS = (1, 16)  # of each shingle's list, round by round
+LEADERS = 16  # of each shingle's list
 # Counting by the upper 44 bits of a hash halves what is sent. Shingles that share them share one count,
 # which can only be too high, so none is taken for unique that is not, and the order stays the same everywhere.
 COUNTED_BITS = np.uint64((1 << 64) - (1 << 20))
@@ -140,16 +141,26 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(shared * 100 >= union * percent).select("a", "b")
 
 
-def pairs_with_leaders(placed: DataFrame, leaders: int, salt: int) -> DataFrame:
-    """Pair the documents of each shingle's list with about ``leaders`` of them that are in other components."""
-    listed = placed.join(placed.groupBy("shingle").count(), "shingle")
-    place = F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1 << 30)) / (1 << 30)
-    chosen = listed.filter(place * F.col("count") < leaders).select(
-        "shingle", F.col("doc_id").alias("leader"), F.col("component").alias("other"))
+def pairs_with(chosen: DataFrame, listed: DataFrame) -> DataFrame:
+    """Pair the documents of each shingle's list with those ``chosen`` from it (shingle, leader, other) in other components."""
     pairs = listed.join(chosen, "shingle").filter("component <> other")
     return pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
+def pairs_with_plainest(placed: DataFrame) -> DataFrame:
+    """Pair the documents of each list with the one that has the fewest rarer shingles: the closest to what they have in common."""
+    plainest = placed.groupBy("shingle").agg(F.min(F.struct("at", "doc_id", "component")).alias("least"))
+    return pairs_with(plainest.select("shingle", F.col("least.doc_id").alias("leader"), F.col("least.component").alias("other")), placed)
+
+
+def pairs_with_leaders(placed: DataFrame) -> DataFrame:
+    """Pair the documents of each list with about ``LEADERS`` of them, chosen by hash."""
+    listed = placed.join(placed.groupBy("shingle").count(), "shingle")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    chosen = listed.filter(place * F.col("count") < LEADERS)
+    return pairs_with(chosen.select("shingle", F.col("doc_id").alias("leader"), F.col("component").alias("other")), listed)
+
+
 def lists_apart(early: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Early shingles with each document's component, without lists whose documents are all in one."""
     placed = early.withColumn("component", F.col("doc_id"))
@@ -164,23 +175,25 @@ def candidates(placed: DataFrame, percent: int) -> DataFrame:
     """Pairs from different components that share as many early shingles as the shorter search of the two requires.
 
     The sizes of two sets tell how many shingles they must have in common, and
-    so how early in both lists the required matches must stand. What a document
-    has for itself alone comes first in its list, so pairs just below the limit
-    rarely get this far.
+    so how early in both lists the first of these must stand: nothing before it
+    is shared. Only pairs that meet this early are formed. What a document has
+    for itself alone comes first in its list, so pairs below the limit rarely
+    do, even among thousands of documents made from the same text.
     """
-    columns = ("doc_id", "matches", "at", "n_shingles", "component")
+    columns = ("doc_id", "at", "n_shingles", "component")
     a, b = (placed.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "ab")
     common = F.expr(f"({percent} * (n_shingles_a + n_shingles_b) + {99 + percent}) div {100 + percent}")
-    needed = F.least("matches_a", "matches_b")
-    return (
+    met = (
         a.join(b, "shingle")
         .filter("doc_id_a < doc_id_b and component_a <> component_b")
-        .filter(F.greatest(F.col("at_a") - F.col("n_shingles_a"), F.col("at_b") - F.col("n_shingles_b")) + common < needed)
-        .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), needed.alias("needed"))
-        .count()
-        .filter("count >= needed")
-        .select("a", "b")
+        .filter(F.greatest(F.col("at_a") - F.col("n_shingles_a"), F.col("at_b") - F.col("n_shingles_b")) + common <= 0)
+        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
+        .distinct()
     )
+    searched = placed.groupBy("doc_id").agg(F.first("matches").alias("matches"), F.collect_list("shingle").alias("early"))
+    of_a, of_b = (searched.select(*[F.col(c).alias(f"{c}_{side}") for c in searched.columns]) for side in "ab")
+    both = met.join(of_a, F.col("a") == F.col("doc_id_a")).join(of_b, F.col("b") == F.col("doc_id_b"))
+    return both.filter(F.size(F.array_intersect("early_a", "early_b")) >= F.least("matches_a", "matches_b")).select("a", "b")
 
 
 def link_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -> DataFrame:
@@ -194,9 +207,9 @@ def link_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
     doc_id has no component.
 
     Copies are compared once. Large groups of near copies are first tied
-    together by comparing them with leaders of each shingle's list, more of them
-    for the fewer documents left over; all that are still apart are then compared
-    with each other.
+    together by comparing them with the plainest document of each shingle's list,
+    then with some more of those left over; all that are still apart are then
+    compared with each other.
     """
     rows = shingle_documents(docs, shingle_words, percent)
     alike = ["n_shingles", "sum1", "sum2"]
@@ -207,10 +220,8 @@ def link_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
         "shingle", F.get("shingles", F.col("at"))).drop("shingles")
 
     groups = None
-    for salt, leaders in enumerate([*LEADERS, None]):
-        placed = lists_apart(early, groups)
-        pairs = pairs_with_leaders(placed, leaders, salt) if leaders else candidates(placed, percent)
-        links = similar(pairs.checkpoint(), sets, percent)
+    for choose in (pairs_with_plainest, pairs_with_leaders, partial(candidates, percent=percent)):
+        links = similar(choose(lists_apart(early, groups)).checkpoint(), sets, percent)
         if groups is not None:
             links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
         groups = connected_components(links)
