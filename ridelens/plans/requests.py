@@ -168,13 +168,8 @@ def month_ranges(served: DataFrame, trips: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- panels per request
 
 
-def kpi_summary_per_request(trips: DataFrame, requests: DataFrame) -> DataFrame:
-    """Headline figures per served request; an empty selection gives trips 0 and NULLs."""
-    served = served_requests(requests)
-    by_bike = range_sums(
-        category_running_totals(trips), request_ranges(served), ["request_id"], ["rideable_type"],
-        measures.MEASURES, last_trip_day(trips), selection(served),
-    )
+def headline_rows(served: DataFrame, by_bike: DataFrame) -> DataFrame:
+    """Headline figures of every served request from its measures per bike type."""
     figures = measures.headline_figures(by_bike, ["request_id"])
     out = served.select("request_id").join(figures, "request_id", "left")
     return out.select(
@@ -185,6 +180,16 @@ def kpi_summary_per_request(trips: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def kpi_summary_per_request(trips: DataFrame, requests: DataFrame) -> DataFrame:
+    """Headline figures per served request; an empty selection gives trips 0 and NULLs."""
+    served = served_requests(requests)
+    by_bike = range_sums(
+        category_running_totals(trips), request_ranges(served), ["request_id"], ["rideable_type"],
+        measures.MEASURES, last_trip_day(trips), selection(served),
+    )
+    return headline_rows(served, by_bike)
+
+
 def kpi_cards_per_request(trips: DataFrame, requests: DataFrame) -> DataFrame:
     kpi = kpi_summary_per_request(trips, requests).drop("weekend_trips")
     return dashboard.kpi_cards_from_summary(kpi)

@@ -64,10 +64,11 @@ def station_rollup(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("start_station_name").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"))
 
 
-def rollup_measures(rollup: DataFrame) -> DataFrame:
+def rollup_measures(rollup: DataFrame, *more_keys: str) -> DataFrame:
     """Rollup rows with the full set of additive trip measures."""
     trips = F.col("trips")
     return rollup.select(
+        *more_keys,
         *ROLLUP_KEYS,
         trips,
         F.coalesce(F.col("duration_sum"), F.lit(0)).alias("duration_sum"),

@@ -38,13 +38,13 @@ def start_is_valid() -> F.Column:
     return parse_time_text("started_at").isNotNull()
 
 
-def staged_rows(raw: DataFrame) -> DataFrame:
-    """Typed, cleaned rows whose start time is usable."""
+def staged_rows(raw: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Typed, cleaned rows whose start time is usable; columns named in ``keep`` stay as they are."""
     cleaned = {name: clean_text(name) for name in CLEANED_TEXT_FIELDS}
     cleaned["started_at"] = parse_time_text("started_at")
     cleaned["ended_at"] = parse_time_text("ended_at")
     return raw.where(start_is_valid()).select(
-        *[cleaned[c].alias(c) if c in cleaned else F.col(c) for c in STAGED_COLUMNS]
+        *[cleaned[c].alias(c) if c in cleaned else F.col(c) for c in STAGED_COLUMNS], *keep
     )
 
 
@@ -53,13 +53,13 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
     return raw.where(~start_is_valid()).select(*RAW_COLUMNS)
 
 
-def fact_rows(staged: DataFrame) -> DataFrame:
-    """Fact rows from staged rows: ride date of the start, duration in whole seconds."""
+def fact_rows(staged: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Fact rows from staged rows: ride date of the start, duration in whole seconds; ``keep`` as for staging."""
     derived = {
         "ride_date": F.col("started_at").cast("date"),
         "ride_duration_sec": seconds_between("started_at", "ended_at"),
     }
-    return staged.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in MART_COLUMNS])
+    return staged.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in MART_COLUMNS], *keep)
 
 
 def build_fact_trips(raw: DataFrame) -> DataFrame:
