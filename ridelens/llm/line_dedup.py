@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm.tables import has_word, read_documents
+from ridelens.llm.tables import has_word, keeping_columns, read_documents
 
 MIN_SITES = 10
 SKETCH_BITS = 9
@@ -68,8 +68,8 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
 
 def documents_without_boilerplate(docs: DataFrame) -> DataFrame:
     """The documents without widespread lines; those that consisted of nothing else go."""
-    cleaned = remove_spread_lines(docs)
-    return cleaned.filter((F.col("n_removed_lines") == 0) | has_word(F.col("text"))).select(docs.columns)
+    left = (F.col("n_removed_lines") == 0) | has_word(F.col("text"))
+    return keeping_columns(docs, lambda own: remove_spread_lines(own).filter(left))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm.tables import WHITE_SPACE, has_word, read_documents, split_words
+from ridelens.llm.tables import WHITE_SPACE, has_word, keeping_columns, read_documents, split_words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -130,7 +130,7 @@ def judge_documents(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST, max_perc
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, without the lines common on their host."""
-    return judge_documents(docs).filter("kept").select(docs.columns)
+    return keeping_columns(docs, lambda own: judge_documents(own).filter("kept"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ridelens.session import ensure_checkpoint_folder
 from ridelens.sources.tables import read_table
 
 WHITE_SPACE = " \t\n\u000b\f\r"
+DOCUMENT_COLUMNS = ("doc_id", "source", "text", "n_chars")  # those that document steps read
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -30,3 +33,13 @@ def split_words(text: Column) -> Column:
 
 def has_word(text: Column) -> Column:
     return F.trim(text, F.lit(WHITE_SPACE)) != ""
+
+
+def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step(docs)`` with the columns of ``docs`` only, whatever their names.
+
+    Columns that document steps don't know get other names meanwhile, so that
+    none is overwritten by a figure of the step with the same name.
+    """
+    away = {c: f"_kept_{n}" for n, c in enumerate(docs.columns) if c not in DOCUMENT_COLUMNS}
+    return step(docs.withColumnsRenamed(away)).select(*[F.col(away.get(c, f"`{c}`")).alias(c) for c in docs.columns])
