@@ -4,7 +4,8 @@ Documents are packed into blocks of a few megabytes. Each block sends the
 sorted hashes of its items, once each, to the tasks that add up one range of
 hashes, and gets the totals back in the same order, so neither the hashes nor
 any text travels with the answer. An item found everywhere is one entry per
-block, and the ranges are equally full whatever the items are.
+block, and the ranges are equally full whatever the items are. In a large corpus
+blocks ask in teams, so the number of messages grows in step with the blocks.
 """
 
 from __future__ import annotations
@@ -26,6 +27,11 @@ TEXT_LEVEL = 6  # blocks are stored and moved several times, so a smaller form p
 
 # The items of a block: their sorted, distinct hashes, and one row of counts for each kind of total.
 Items = tuple[np.ndarray, np.ndarray]
+Summary = Callable[[np.ndarray, np.ndarray], list[int]]
+FAN_OUT = 1024  # hash ranges that a block writes to, and blocks that one task hears
+MESSAGE = "part long, block long, hashes binary, counts array<binary>"
+MESSAGE_TYPES = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("hashes", pa.binary()), ("counts", pa.list_(pa.binary()))])
+ANSWER = "block long, part long, totals binary, summary array<long>"
 
 
 def pack_array(values: np.ndarray) -> bytes:
@@ -60,50 +66,106 @@ def pack_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(pack, "block long, docs binary").checkpoint()
 
 
-def count_over_corpus(
-    blocks: DataFrame,
-    items: Callable[[pa.RecordBatch], Items],
-    summary: Callable[[np.ndarray, np.ndarray], list[int]] = lambda hashes, totals: [],
-) -> DataFrame:
-    """Add to each block the corpus totals of its items.
+def messages(block: int, hashes: np.ndarray, counts: np.ndarray, n_ranges: int, parts: np.ndarray | None = None) -> dict:
+    """What a block sends: one row for each of ``n_ranges`` equal hash ranges, of which it names ``parts`` or those it has items in."""
+    part = (hashes >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
+    parts = np.unique(part) if parts is None else parts.astype(np.uint64)
+    spans = [slice(*x) for x in zip(np.searchsorted(part, parts), np.searchsorted(part, parts, "right"), strict=True)]
+    return {
+        "part": parts.astype(np.int64),
+        "block": [block] * len(parts),
+        "hashes": [pack_array(np.diff(hashes[s], prepend=np.uint64(0))) for s in spans],
+        "counts": [[pack_array(kind[s]) for kind in counts] for s in spans],
+    }
+
+
+def merge(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct hashes of several messages of one range, their added counts, and where those of each message are."""
+    asked = [np.cumsum(unpack_array(x), dtype=np.uint64) for x in rows["hashes"]]
+    distinct, place = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = zip(*[[unpack_array(kind) for kind in x] for x in rows["counts"]], strict=True)
+    totals = np.stack([np.bincount(place, np.concatenate(kind), len(distinct)) for kind in counts])
+    return distinct, totals, np.split(place, np.cumsum([len(x) for x in asked])[:-1])
 
-    Returns block, docs and answers, an array by hash range of the packed
-    totals and of ``summary``, which sees every distinct item of the range
-    once. ``block_totals`` reads them.
-    """
-    n_ranges = max(1, blocks.count())
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def ask(blocks: DataFrame, items: Callable[[pa.RecordBatch], Items], n_ranges: int) -> DataFrame:
+    """The messages of all blocks: part, block, hashes, counts."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, docs in zip(batch["block"].to_pylist(), batch["docs"], strict=True):
-                hashes, counts = items(unpack_docs(docs.as_buffer()))
-                part = (hashes >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
-                cuts = np.searchsorted(part, np.arange(n_ranges + 1, dtype=np.uint64))
-                full = np.flatnonzero(np.diff(cuts))
-                spans = [slice(cuts[r], cuts[r + 1]) for r in full]
-                yield pa.RecordBatch.from_pydict({
-                    "part": pa.array(full, pa.int64()),
-                    "block": pa.array([block] * len(full), pa.int64()),
-                    "hashes": pa.array([pack_array(np.diff(hashes[s], prepend=np.uint64(0))) for s in spans], pa.binary()),
-                    "counts": pa.array([pack_array(counts[:, s].ravel()) for s in spans], pa.binary()),
-                })
+                yield pa.RecordBatch.from_pydict(messages(block, *items(unpack_docs(docs.as_buffer())), n_ranges), MESSAGE_TYPES)
+
+    return blocks.mapInArrow(send, MESSAGE)
+
+
+def ask_as_teams(asked: DataFrame, n_ranges: int, finer: int) -> DataFrame:
+    """The messages of each ``team`` of blocks, added up and cut into ``finer`` parts of their range.
+
+    Empty parts are sent as well, so that each team hears the summary of its whole range.
+    """
+
+    def join_up(rows: pd.DataFrame) -> pd.DataFrame:
+        part = int(rows["part"].iloc[0])
+        distinct, totals, _ = merge(rows)
+        parts = np.arange(part * finer, (part + 1) * finer)
+        return pd.DataFrame(messages(int(rows["team"].iloc[0]), distinct, totals, n_ranges * finer, parts))
+
+    return asked.groupBy("team", "part").applyInPandas(join_up, MESSAGE)
+
+
+def answer(asked: DataFrame, n_blocks: int, n_ranges: int, summary: Summary, fan_out: int) -> DataFrame:
+    """The corpus totals for each message: block, part, totals, summary.
+
+    Up to ``fan_out`` blocks, one task adds up each range. More blocks form
+    teams of about that many, which ask as one for finer ranges and share out
+    what they hear.
+    """
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        asked = [np.cumsum(unpack_array(x), dtype=np.uint64) for x in rows["hashes"]]
-        distinct, place = np.unique(np.concatenate(asked), return_inverse=True)
-        edges = np.cumsum([0, *map(len, asked)])
-        counts = [unpack_array(x).reshape(-1, len(a)) for x, a in zip(rows["counts"], asked, strict=True)]
-        totals = np.stack([np.bincount(place, np.concatenate(kind), len(distinct)) for kind in zip(*counts, strict=True)])
-        found = [pack_array(totals[:, place[a:b]].ravel()) for a, b in zip(edges, edges[1:], strict=False)]
+        distinct, totals, places = merge(rows)
         return pd.DataFrame({
-            "block": rows["block"], "part": rows["part"], "totals": found,
+            "block": rows["block"], "part": rows["part"], "totals": [pack_array(totals[:, x].ravel()) for x in places],
             "summary": [summary(distinct, totals)] * len(rows),
         })
 
+    if n_blocks <= fan_out:
+        return asked.groupBy("part").applyInPandas(add_up, ANSWER)
+
+    def share_out(rows: pd.DataFrame, heard: pd.DataFrame) -> pd.DataFrame:
+        distinct, counts, places = merge(rows)
+        heard = heard.sort_values("finer")
+        totals = np.concatenate([unpack_array(x).reshape(len(counts), -1) for x in heard["totals"]], axis=1)
+        return pd.DataFrame({
+            "block": rows["block"], "part": rows["part"], "totals": [pack_array(totals[:, x].ravel()) for x in places],
+            "summary": [[sum(x) for x in zip(*heard["summary"], strict=True)]] * len(rows),
+        })
+
+    n_teams = -(-n_blocks // fan_out)
+    finer = min(n_teams, fan_out)
+    asked = asked.withColumn("team", F.pmod(F.xxhash64("block"), F.lit(n_teams))).checkpoint()
+    heard = answer(ask_as_teams(asked, n_ranges, finer), n_teams, n_ranges * finer, summary, fan_out).select(
+        F.col("block").alias("team"), F.expr(f"part div {finer}").alias("part"), F.col("part").alias("finer"), "totals", "summary")
+    return asked.groupBy("team", "part").cogroup(heard.groupBy("team", "part")).applyInPandas(share_out, ANSWER)
+
+
+def count_over_corpus(
+    blocks: DataFrame,
+    items: Callable[[pa.RecordBatch], Items],
+    summary: Summary = lambda hashes, totals: [],
+    fan_out: int = FAN_OUT,
+) -> DataFrame:
+    """Add to each block the corpus totals of its items.
+
+    Returns block, docs and answers, an array by hash range of the packed
+    totals and of ``summary``, which sees every distinct item once, a part of
+    the range at a time; its numbers are added up. ``block_totals`` reads them.
+    No block sends more than ``fan_out`` messages, however many blocks there are.
+    """
+    n_blocks = max(1, blocks.count())
+    n_ranges = min(n_blocks, fan_out)
     answers = (
-        blocks.mapInArrow(ask, "part long, block long, hashes binary, counts binary")
-        .groupBy("part")
-        .applyInPandas(add_up, "block long, part long, totals binary, summary array<long>")
+        answer(ask(blocks, items, n_ranges), n_blocks, n_ranges, summary, fan_out)
         .groupBy("block")
         .agg(F.array_sort(F.collect_list(F.struct("part", "totals", "summary"))).alias("answers"))
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from ridelens.llm.components import connected_components
 from ridelens.llm.corpus_counts import block_totals, count_over_corpus, pack_blocks, unpack_docs
 from ridelens.llm.tables import read_documents
 from ridelens.llm.text_arrays import chain, mix, text_slices, word_hashes
+from ridelens.session import work_path
 
 MAX_MATCHES = 8
 COMPARE_COST = 50  # a full comparison against one entry of a shingle's document list
@@ -233,10 +235,28 @@ def link_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column _row that tells all rows apart: the doc_id, unless ids repeat or are missing.
+
+    Then rows are numbered in a stored copy, so that every later read sees the same numbers.
+    """
+    if docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    path = work_path(docs.sparkSession, f"numbered-{uuid4().hex}")
+    names = [f"c{n}" for n in range(len(docs.columns))]
+    docs.toDF(*names).withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path).toDF(*docs.columns, "_row")
+
+
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One document of each group of similar ones: that with the smallest id, unchanged. Repeated rows stay."""
-    kept = link_documents(docs, shingle_words=5, percent=80).filter("doc_id = component_id or doc_id is null")
-    return docs.join(kept.select(F.col("doc_id").alias("_kept")).distinct(), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """One document of each group of similar ones, unchanged: that with the smallest id.
+
+    Where ids repeat or are missing in the table, it is the first row of each
+    group. Documents without words are similar to nothing and all stay.
+    """
+    rows = with_row_ids(docs)
+    kept = link_documents(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=5, percent=80).filter("doc_id = component_id")
+    return rows.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
