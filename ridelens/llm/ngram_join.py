@@ -32,6 +32,7 @@ LEADERS = 16  # of each shingle's list
 # which can only be too high, so none is taken for unique that is not, and the order stays the same everywhere.
 COUNTED_BITS = np.uint64((1 << 64) - (1 << 20))
 FEW_PAIRS = 500_000
+NO_HASHES = np.zeros(0, np.uint64)
 SLICE_BYTES = 1 << 20  # texts of a block that are worked on at once
 
 
@@ -57,12 +58,16 @@ class Shingles:
         self.cells, self.cell = cells[new], np.cumsum(new, dtype=np.int32) - 1  # the cells, and the one of each hash
 
 
-def cells_of(found: list[Shingles]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct cells of several slices of a block, and how many documents' shingles fall into each."""
-    cells = np.concatenate([np.zeros(0, np.uint64), *[x.cells for x in found]])
-    counts = np.concatenate([np.zeros(0, np.int64), *[np.bincount(x.cell[x.place], minlength=len(x.cells)) for x in found]])
-    distinct, place = np.unique(cells, return_inverse=True)
-    return distinct, np.bincount(place, counts, len(distinct))
+def count_cells(found: Shingles) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of a slice, and how many documents' shingles fall into each."""
+    return found.cells, np.bincount(found.cell[found.place], minlength=len(found.cells))
+
+
+def add_cells(slices: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct cells of all slices of a block with their added counts."""
+    cells, counts = zip((NO_HASHES, np.zeros(0, np.int64)), *slices, strict=True)
+    distinct, place = np.unique(np.concatenate(cells), return_inverse=True)
+    return distinct, np.bincount(place, np.concatenate(counts), len(distinct))
 
 
 def search_depth(costs: np.ndarray, first: int) -> int:
@@ -88,7 +93,7 @@ def shingle_documents(docs: DataFrame, shingle_words: int, percent: int) -> Data
         return list(text_slices(block, limit=SLICE_BYTES))
 
     def items(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        cells, counts = cells_of([Shingles(x, shingle_words) for x in slices(block)])
+        cells, counts = add_cells([count_cells(Shingles(x, shingle_words)) for x in slices(block)])
         return cells, counts[None]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +102,7 @@ def shingle_documents(docs: DataFrame, shingle_words: int, percent: int) -> Data
                 (row,) = batch.slice(n, 1).to_pylist()
                 parts = slices(unpack_docs(row["docs"]))
                 shingles = [Shingles(x, shingle_words) for x in parts]
-                cells, totals = cells_of(shingles)[0], block_totals(row["answers"], 1)[0].astype(np.int64)
+                cells, totals = np.unique(np.concatenate([NO_HASHES, *[x.cells for x in shingles]])), block_totals(row["answers"], 1)[0].astype(np.int64)
                 del row
                 for texts, found in zip(parts, shingles, strict=True):
                     yield describe_slice(texts, found, totals[np.searchsorted(cells, found.cells)])

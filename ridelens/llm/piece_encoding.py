@@ -65,6 +65,7 @@ def encode_texts(docs: DataFrame, model: bytes, stretch: int = STRETCH, decoded:
                 if decoded:
                     columns.append(pa.array([tokenizer.decode(x.tolist()) for x in numbers], pa.string()))
                 yield pa.RecordBatch.from_arrays([*[part[c] for c in kept], *columns], [*kept, *found])
+        tokenizer.forget_words()
 
     short = docs.filter(~F.coalesce(long_text, F.lit(False))).select(*kept, "text").mapInArrow(encode_batches, schema)
     giant = docs.filter(long_text).withColumn("_text_key", F.sha2("text", 256))
@@ -88,10 +89,11 @@ def encode_long_texts(texts: DataFrame, model: bytes, stretch: int, decode: bool
                 yield pd.DataFrame(rows, columns=["_text_key", "number", "part", "a", "b"])
 
     def transfer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        find = load_model(model).transfer
+        tokenizer = load_model(model)
         for batch in batches:
-            matrices = [pickle.dumps(find(*row)) for row in zip(batch["part"], batch["a"], batch["b"], strict=True)]
+            matrices = [pickle.dumps(tokenizer.transfer(*row)) for row in zip(batch["part"], batch["a"], batch["b"], strict=True)]
             yield batch[["_text_key", "number"]].assign(matrix=matrices)
+        tokenizer.forget_words()
 
     def load(stretches: pd.DataFrame) -> tuple[pd.DataFrame, list]:
         stretches = stretches.sort_values("number")
@@ -117,6 +119,7 @@ def encode_long_texts(texts: DataFrame, model: bytes, stretch: int, decode: bool
             pieces = [tokenizer.trace(t, a, b, *pickle.loads(s)) for t, a, b, s in rows]
             texts = [tokenizer.joined(x.tolist()) if decode else None for x in pieces]
             yield batch[["_text_key", "number"]].assign(pieces=pieces, decoded=texts)
+        tokenizer.forget_words()
 
     # The cut is kept, as it is read twice and texts are spread over tasks by stretch, not by document.
     parts = texts.mapInPandas(cut, "_text_key string, number int, part string, a int, b int").repartition(

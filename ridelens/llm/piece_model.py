@@ -203,6 +203,11 @@ class PieceModel:
             self.words.update(zip(short, self.merges.encode(short), strict=True))
             self.words.update((x, np.array(self.encode_word(x), np.int32).tobytes()) for x in some if self.words.get(x) is None)
 
+    def forget_words(self) -> None:
+        """Drop what was kept of earlier texts; idle Python workers would hold on to it."""
+        self.words.clear()
+        self.apart.clear()
+
     def encode_marked(self, texts: list[str]) -> list[np.ndarray]:
         """Piece numbers of texts in the form that is encoded."""
         cut = [SEGMENT.findall(text) for text in texts]
