@@ -42,6 +42,18 @@ def read_delivery_stream(spark: SparkSession, folder: str, file_glob: str = "*.p
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the delivered rows of a stored table, be it a folder of Parquet files or a single one.
+
+    A stream watches folders only, so a single file is picked by its name from
+    the folder that holds it.
+    """
+    files = spark.read.schema(RAW_SCHEMA).parquet(location).inputFiles()
+    if [posixpath.basename(f) for f in files] == [posixpath.basename(location)]:
+        return read_delivery_stream(spark, posixpath.dirname(location), posixpath.basename(location))
+    return read_delivery_stream(spark, location, "*")
+
+
 # ---------------------------------------------------------------- loading
 
 

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.plans import load
 from ridelens.session import work_path
-from ridelens.sources.tables import read_ride_mart
+from ridelens.sources.tables import read_ride_mart, table_path
 from ridelens.streaming import deliveries
 
 
 def _landing_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return deliveries.read_delivery_stream(spark, folder, "ride_landing.parquet")
+    return deliveries.read_table_stream(spark, table_path(folder, "ride_landing"))
 
 
 def stream_load_landing_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Streaming load and daily counts over delivery files arriving in an inbox folder."""
 
 import datetime as dt
+import glob
 import posixpath
+import shutil
 
 from ridelens.plans import load, rollup
 from ridelens.schema import RAW_COLUMNS, RAW_SCHEMA
-from ridelens.streaming import deliveries
+from ridelens.streaming import deliveries, jobs
 from tests.fixtures import EDGE_TRIPS, mart_frame
 
 
@@ -114,3 +116,19 @@ def test_daily_counts_follow_latest_delivery(spark, scratch):
     assert got == want
     # Restarting on the same checkpoint neither loses nor doubles counts.
     assert sorted(map(tuple, run().collect()), key=repr) == want
+
+
+def test_jobs_stream_tables_of_one_or_many_files(spark, scratch):
+    rows = spark.createDataFrame(FIRST + SECOND + OTHER, RAW_SCHEMA)
+    many, one = posixpath.join(scratch, "many"), posixpath.join(scratch, "one")
+    rows.repartition(3).write.parquet(posixpath.join(many, "ride_landing.parquet"))
+    mart_frame(spark, EDGE_TRIPS).write.parquet(posixpath.join(many, "ride_mart.parquet"))
+    mart_frame(spark, EDGE_TRIPS).write.parquet(posixpath.join(one, "ride_mart.parquet"))
+    rows.coalesce(1).write.parquet(posixpath.join(scratch, "rows"))
+    shutil.copy(*glob.glob(posixpath.join(scratch, "rows", "part-*.parquet")), posixpath.join(one, "ride_landing.parquet"))
+    for folder in (many, one):
+        counts = jobs.stream_daily_counts_from_tables(spark, folder).collect()
+        assert sorted((r.ride_date.isoformat(), r.trips, r.duration_sum) for r in counts) == [
+            ("2025-01-05", 1, 1200), ("2025-01-07", 1, None), ("2025-02-01", 1, 60)]
+        mart = jobs.stream_load_landing_from_tables(spark, folder)
+        assert {r.ride_id for r in mart.where("source_file like 'trips_2025%'").collect()} == {"A", "D", "E"}
