@@ -27,7 +27,8 @@ def compared_rows(raw: DataFrame) -> DataFrame:
 
     ``in_later`` and ``in_earlier`` tell which of the two hold a row. Each row
     is looked at for its own delivery and for the next one, so deliveries are
-    never joined with each other, and files delivered once drop out here.
+    never joined with each other, and files delivered once drop out here. The
+    short list of deliveries goes to the rows, which stay where they are read.
     """
     by_time = Window.partitionBy("source_file").orderBy("file_modified_at")
     deliveries = raw.select(*DELIVERY).distinct().select(
@@ -39,7 +40,7 @@ def compared_rows(raw: DataFrame) -> DataFrame:
         F.struct(F.when(F.col("follows"), F.col("file_modified_at")).alias("compared_at"), F.lit(True).alias("in_later")),
         F.struct(F.col("next").alias("compared_at"), F.lit(False).alias("in_later")),
     )
-    rows = raw.join(deliveries, list(DELIVERY)).select("source_file", *CSV_FIELDS, F.inline(sides)).where("compared_at is not null")
+    rows = raw.join(F.broadcast(deliveries), list(DELIVERY)).select("source_file", *CSV_FIELDS, F.inline(sides)).where("compared_at is not null")
     rows = rows.withColumnRenamed("compared_at", "file_modified_at").withColumn("in_earlier", ~F.col("in_later"))
     return _sides(rows, *DELIVERY, *CSV_FIELDS)
 
