@@ -96,7 +96,7 @@ def _entries(pending: DataFrame, status: str) -> DataFrame:
 def delivery_row_counts(pending: DataFrame, raw: DataFrame) -> DataFrame:
     """Usable and unusable rows of each pending delivery; 0 and 0 when none arrived."""
     rows = raw.withColumnRenamed("source_file", "file_name").join(
-        pending.select("file_name", "file_modified_at"), ["file_name", "file_modified_at"], "left_semi"
+        F.broadcast(pending.select("file_name", "file_modified_at")), ["file_name", "file_modified_at"], "left_semi"
     )
     counts = rows.groupBy("file_name", "file_modified_at").agg(
         F.count_if(staging.start_is_valid()).alias("staged_rows"),

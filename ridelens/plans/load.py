@@ -175,8 +175,8 @@ def drop_partitions(spark: SparkSession, table: str, column: str, values) -> Non
 
 
 def delivered_names(raw: DataFrame) -> DataFrame:
-    """File names delivered in ``raw``, flagged for a left join."""
-    return staging.current_deliveries(raw).select("source_file", F.lit(True).alias("replaced"))
+    """File names delivered in ``raw``, flagged for a left join; the short list goes to the trips."""
+    return F.broadcast(staging.current_deliveries(raw).select("source_file", F.lit(True).alias("replaced")))
 
 
 def days_to_rewrite(mart: DataFrame, raw: DataFrame, facts: DataFrame | None = None, names=None) -> DataFrame:

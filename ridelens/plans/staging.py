@@ -23,15 +23,18 @@ from ridelens.schema import CLEANED_TEXT_FIELDS, MART_COLUMNS, RAW_COLUMNS, STAG
 def current_deliveries(raw: DataFrame) -> DataFrame:
     """(source_file, file_modified_at) of the latest delivery of each file.
 
-    One row per file name, so the result is small and the join that uses it
-    is broadcast by adaptive execution once its size is known.
+    One row per file name, so the result is small whatever the number of trips.
     """
     return raw.groupBy("source_file").agg(F.max("file_modified_at").alias("file_modified_at"))
 
 
 def current_delivery_rows(raw: DataFrame) -> DataFrame:
-    """Rows of the current delivery of each file; older deliveries are dropped."""
-    return raw.join(current_deliveries(raw), ["source_file", "file_modified_at"], "left_semi")
+    """Rows of the current delivery of each file; older deliveries are dropped.
+
+    The list of deliveries goes to the rows: were the rows sent to their
+    delivery instead, all rows of a large file would meet in one task.
+    """
+    return raw.join(F.broadcast(current_deliveries(raw)), ["source_file", "file_modified_at"], "left_semi")
 
 
 def start_is_valid() -> F.Column:

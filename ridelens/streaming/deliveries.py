@@ -73,7 +73,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, mart_locat
     raw_location = posixpath.join(work_location, "stream_raw")
     land_batch(batch, batch_id, raw_location)
     touched = batch.select("source_file").distinct()
-    landed = load.read_raw_layer(spark, raw_location).join(touched, "source_file", "left_semi")
+    landed = load.read_raw_layer(spark, raw_location).join(F.broadcast(touched), "source_file", "left_semi")
     load.merge_deliveries(spark, mart_location, landed, work_location)
 
 

@@ -2,8 +2,8 @@
 
 import pytest
 
-from ridelens.plans import delivery_changes
-from ridelens.schema import RAW_SCHEMA
+from ridelens.plans import delivery_changes, load, staging
+from ridelens.schema import MART_SCHEMA, RAW_SCHEMA
 
 
 @pytest.fixture
@@ -23,3 +23,12 @@ def joins(frame):
 
 def test_compared_deliveries_stay_where_they_are_read(spark, large_tables):
     assert joins(delivery_changes.compared_rows(spark.createDataFrame([], RAW_SCHEMA))) == ["BroadcastHashJoin"]
+
+
+def test_current_deliveries_stay_where_they_are_read(spark, large_tables):
+    assert joins(staging.current_delivery_rows(spark.createDataFrame([], RAW_SCHEMA))) == ["BroadcastHashJoin"]
+
+
+def test_merged_trips_stay_where_they_are_read(spark, large_tables):
+    merged = load.merged_mart(spark.createDataFrame([], MART_SCHEMA), spark.createDataFrame([], RAW_SCHEMA))
+    assert joins(merged) == ["BroadcastHashJoin"]
