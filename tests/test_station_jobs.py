@@ -102,3 +102,13 @@ def test_quantiles_stay_within_one_percent(spark):
                     assert value in known
                     assert sum(x < value for x in known) <= (q + 0.01) * len(known)
                     assert sum(x <= value for x in known) >= (q - 0.01) * len(known)
+
+
+def test_sketches_are_merged_per_span_and_not_per_request(spark):
+    mart = spark.createDataFrame([(dt.date(2024, 1, 1), "m", "e", 60)], "ride_date date, member_casual string, rideable_type string, ride_duration_sec long")
+    schema = "request_id long, requested_at timestamp_ntz, start_date date, end_date date, grain string, rider_types array<string>, bike_types array<string>"
+    saved = spark.createDataFrame([(1, None, dt.date(2024, 1, 1), dt.date(2024, 1, 5), None, None, [])], schema)
+    answers = durations.duration_quantiles_per_request(durations.duration_summaries(mart).checkpoint(), saved)
+    merges = [x for x in answers._jdf.queryExecution().optimizedPlan().toString().splitlines() if "kll_merge_agg_bigint" in x]
+    assert merges and not any("request_id" in x for x in merges)
+    assert [tuple(r) for r in answers.collect()] == [(1, 1, 60, 60, 60, 60)]
