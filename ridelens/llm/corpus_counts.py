@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.text_arrays import text_slices
+from ridelens.llm.worker_memory import released, releasing
 
 BLOCK_BYTES = 8 << 20
 CODEC = "zstd"
@@ -53,6 +54,7 @@ def unpack_docs(data: bytes) -> pa.RecordBatch:
 def pack_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Pack doc_id and text into rows of about ``block_bytes`` of text: block, docs. Kept in the shared checkpoint folder."""
 
+    @releasing
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
@@ -91,6 +93,7 @@ def merge(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]
 def ask(blocks: DataFrame, items: Callable[[pa.RecordBatch], Items], n_ranges: int) -> DataFrame:
     """The messages of all blocks: part, block, hashes, counts."""
 
+    @releasing
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, docs in zip(batch["block"].to_pylist(), batch["docs"], strict=True):
@@ -111,7 +114,7 @@ def ask_as_teams(asked: DataFrame, n_ranges: int, finer: int) -> DataFrame:
         parts = np.arange(part * finer, (part + 1) * finer)
         return pd.DataFrame(messages(int(rows["team"].iloc[0]), distinct, totals, n_ranges * finer, parts))
 
-    return asked.groupBy("team", "part").applyInPandas(join_up, MESSAGE)
+    return asked.groupBy("team", "part").applyInPandas(lambda rows: released(join_up(rows)), MESSAGE)
 
 
 def answer(asked: DataFrame, n_blocks: int, n_ranges: int, summary: Summary, fan_out: int) -> DataFrame:
@@ -130,7 +133,7 @@ def answer(asked: DataFrame, n_blocks: int, n_ranges: int, summary: Summary, fan
         })
 
     if n_blocks <= fan_out:
-        return asked.groupBy("part").applyInPandas(add_up, ANSWER)
+        return asked.groupBy("part").applyInPandas(lambda rows: released(add_up(rows)), ANSWER)
 
     def share_out(rows: pd.DataFrame, heard: pd.DataFrame) -> pd.DataFrame:
         distinct, counts, places = merge(rows)
@@ -146,7 +149,8 @@ def answer(asked: DataFrame, n_blocks: int, n_ranges: int, summary: Summary, fan
     asked = asked.withColumn("team", F.pmod(F.xxhash64("block"), F.lit(n_teams))).checkpoint()
     heard = answer(ask_as_teams(asked, n_ranges, finer), n_teams, n_ranges * finer, summary, fan_out).select(
         F.col("block").alias("team"), F.expr(f"part div {finer}").alias("part"), F.col("part").alias("finer"), "totals", "summary")
-    return asked.groupBy("team", "part").cogroup(heard.groupBy("team", "part")).applyInPandas(share_out, ANSWER)
+    return asked.groupBy("team", "part").cogroup(heard.groupBy("team", "part")).applyInPandas(
+        lambda rows, heard: released(share_out(rows, heard)), ANSWER)
 
 
 def count_over_corpus(

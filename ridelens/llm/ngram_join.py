@@ -10,7 +10,7 @@ documents to compare in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from uuid import uuid4
 
@@ -23,6 +23,7 @@ from ridelens.llm.components import connected_components
 from ridelens.llm.corpus_counts import block_totals, count_over_corpus, pack_blocks, unpack_docs
 from ridelens.llm.tables import read_documents
 from ridelens.llm.text_arrays import chain, mix, text_slices, word_hashes
+from ridelens.llm.worker_memory import releasing
 from ridelens.session import work_path
 
 MAX_MATCHES = 8
@@ -57,10 +58,12 @@ class Shingles:
         self.cells, self.cell = cells[new], np.cumsum(new, dtype=np.int32) - 1  # the cells, and the one of each hash
 
 
-def cells_of(found: list[Shingles]) -> tuple[np.ndarray, np.ndarray]:
+def cells_of(found: Iterable[Shingles]) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct cells of several slices of a block, and how many documents' shingles fall into each."""
-    cells = np.concatenate([np.zeros(0, np.uint64), *[x.cells for x in found]])
-    counts = np.concatenate([np.zeros(0, np.int64), *[np.bincount(x.cell[x.place], minlength=len(x.cells)) for x in found]])
+    counted = [(x.cells, np.bincount(x.cell[x.place], minlength=len(x.cells))) for x in found]
+    cells = np.concatenate([np.zeros(0, np.uint64), *[x for x, _ in counted]])
+    counts = np.concatenate([np.zeros(0, np.int64), *[x for _, x in counted]])
+    del counted
     distinct, place = np.unique(cells, return_inverse=True)
     return distinct, np.bincount(place, counts, len(distinct))
 
@@ -88,19 +91,22 @@ def shingle_documents(docs: DataFrame, shingle_words: int, percent: int) -> Data
         return list(text_slices(block, limit=SLICE_BYTES))
 
     def items(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        cells, counts = cells_of([Shingles(x, shingle_words) for x in slices(block)])
+        cells, counts = cells_of(Shingles(x, shingle_words) for x in slices(block))
         return cells, counts[None]
 
+    @releasing
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for n in range(batch.num_rows):
-                (row,) = batch.slice(n, 1).to_pylist()
-                parts = slices(unpack_docs(row["docs"]))
-                shingles = [Shingles(x, shingle_words) for x in parts]
-                cells, totals = cells_of(shingles)[0], block_totals(row["answers"], 1)[0].astype(np.int64)
-                del row
-                for texts, found in zip(parts, shingles, strict=True):
-                    yield describe_slice(texts, found, totals[np.searchsorted(cells, found.cells)])
+                yield from describe_block(*batch.slice(n, 1).to_pylist())
+
+    def describe_block(row: dict) -> Iterator[pa.RecordBatch]:
+        parts = slices(unpack_docs(row["docs"]))
+        shingles = [Shingles(x, shingle_words) for x in parts]
+        cells, totals = cells_of(shingles)[0], block_totals(row["answers"], 1)[0].astype(np.int64)
+        del row
+        for texts, found in zip(parts, shingles, strict=True):
+            yield describe_slice(texts, found, totals[np.searchsorted(cells, found.cells)])
 
     def describe_slice(texts: pa.RecordBatch, found: Shingles, totals: np.ndarray) -> pa.RecordBatch:
         common = totals[found.cell[found.place]]

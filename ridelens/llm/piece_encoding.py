@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from ridelens.llm.piece_model import PieceModel, boundary_states, combine, marked
 from ridelens.llm.tables import read_documents
 from ridelens.llm.text_arrays import text_slices
+from ridelens.llm.worker_memory import releasing
 
 STRETCH = 1 << 14
 SPAN = 64  # stretches whose matrices one step combines
@@ -55,6 +56,7 @@ def encode_texts(docs: DataFrame, model: bytes, stretch: int = STRETCH, decoded:
     types = [StructField("pieces", ArrayType(IntegerType())), StructField("decoded", StringType())]
     schema = StructType([*[docs.schema[c] for c in kept], *[StructField(c, x.dataType) for c, x in zip(found, types, strict=False)]])
 
+    @releasing
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_model(model)
         for batch in batches:
@@ -77,6 +79,7 @@ def encode_texts(docs: DataFrame, model: bytes, stretch: int = STRETCH, decoded:
 def encode_long_texts(texts: DataFrame, model: bytes, stretch: int, decode: bool) -> DataFrame:
     """_pieces and _decoded (null unless asked for) of texts, each with a unique ``_text_key``, found a stretch at a time."""
 
+    @releasing
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reach = load_model(model).reach
         for batch in batches:
@@ -88,6 +91,7 @@ def encode_long_texts(texts: DataFrame, model: bytes, stretch: int, decode: bool
                     rows.append((key, number, text[low : b + reach], a - low, b - low))
                 yield pd.DataFrame(rows, columns=["_text_key", "number", "part", "a", "b"])
 
+    @releasing
     def transfer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load_model(model)
         for batch in batches:
@@ -112,6 +116,7 @@ def encode_long_texts(texts: DataFrame, model: bytes, stretch: int, decode: bool
         states = boundary_states(matrices, *pickle.loads(stretches["ends"].iloc[0]))
         return stretches[["_text_key", "number"]].assign(states=[pickle.dumps(x) for x in states])
 
+    @releasing
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load_model(model)
         for batch in batches:
@@ -146,6 +151,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     kept = [c for c in encoded.columns if c != "pieces"]
     schema = ", ".join([*[f"`{c}` {encoded.schema[c].dataType.simpleString()}" for c in kept], "text string"])
 
+    @releasing
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = load_model(model).decode
         for batch in batches:
