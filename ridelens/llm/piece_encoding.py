@@ -15,7 +15,6 @@ import pickle
 from collections.abc import Iterator
 from functools import cache
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +28,7 @@ from ridelens.llm.worker_memory import releasing
 
 STRETCH = 1 << 14
 SPAN = 64  # stretches whose matrices one step combines
+TRACED_AT_ONCE = 64  # stretches whose words are encoded together
 
 
 @cache
@@ -61,13 +61,11 @@ def encode_texts(docs: DataFrame, model: bytes, stretch: int = STRETCH, decoded:
         tokenizer = load_model(model)
         for batch in batches:
             for part in text_slices(batch, limit=1 << 20):
-                numbers = tokenizer.encode([x or "" for x in part["text"].to_pylist()])
-                offsets = np.cumsum([0, *map(len, numbers)], dtype=np.int32)
-                columns = [pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *numbers]))]
+                columns = [tokenizer.encode([x or "" for x in part["text"].to_pylist()])]
                 if decoded:
-                    columns.append(pa.array([tokenizer.decode(x.tolist()) for x in numbers], pa.string()))
+                    columns.append(pa.array(tokenizer.decode(columns[0]), pa.string()))
                 yield pa.RecordBatch.from_arrays([*[part[c] for c in kept], *columns], [*kept, *found])
-        tokenizer.forget_words()
+        tokenizer.forget_pairs()
 
     short = docs.filter(~F.coalesce(long_text, F.lit(False))).select(*kept, "text").mapInArrow(encode_batches, schema)
     giant = docs.filter(long_text).withColumn("_text_key", F.sha2("text", 256))
@@ -97,51 +95,54 @@ def encode_long_texts(texts: DataFrame, model: bytes, stretch: int, decode: bool
         for batch in batches:
             matrices = [pickle.dumps(tokenizer.transfer(*row)) for row in zip(batch["part"], batch["a"], batch["b"], strict=True)]
             yield batch[["_text_key", "number"]].assign(matrix=matrices)
-        tokenizer.forget_words()
+        tokenizer.forget_pairs()
 
-    def load(stretches: pd.DataFrame) -> tuple[pd.DataFrame, list]:
-        stretches = stretches.sort_values("number")
-        return stretches, [pickle.loads(x) for x in stretches["matrix"]]
-
-    def combine_span(stretches: pd.DataFrame) -> pd.DataFrame:
-        stretches, matrices = load(stretches)
-        return stretches[["_text_key"]].head(1).assign(number=int(stretches["number"].iloc[0]) // SPAN, matrix=pickle.dumps(combine(matrices)))
+    def combine_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            matrices = [pickle.dumps(combine([pickle.loads(x) for x in row])) for row in batch["matrices"]]
+            yield batch[["_text_key"]].assign(number=batch["span"], matrix=matrices)
 
-    def cross_text(spans: pd.DataFrame) -> pd.DataFrame:
-        spans, matrices = load(spans)
-        return spans[["_text_key"]].assign(span=spans["number"], ends=[pickle.dumps(x) for x in boundary_states(matrices)])
+    def cross(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The boundary states of each matrix in a row; ``ends`` has those of the whole row, null for a whole text."""
+        for batch in batches:
+            rows = []
+            for key, numbers, matrices, ends in zip(*[batch[c] for c in ("_text_key", "numbers", "matrices", "ends")], strict=True):
+                states = boundary_states([pickle.loads(x) for x in matrices], *(pickle.loads(ends) if ends else ()))
+                rows += [(key, number, pickle.dumps(x)) for number, x in zip(numbers, states, strict=True)]
+            yield pd.DataFrame(rows, columns=["_text_key", "number", "states"])
 
-    def cross_span(stretches: pd.DataFrame) -> pd.DataFrame:
-        stretches, matrices = load(stretches)
-        states = boundary_states(matrices, *pickle.loads(stretches["ends"].iloc[0]))
-        return stretches[["_text_key", "number"]].assign(states=[pickle.dumps(x) for x in states])
+    def in_order(matrices: DataFrame, *keys: str) -> DataFrame:
+        """The matrices of each key in one row, by number."""
+        rows = matrices.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("number", "matrix"))).alias("rows"))
+        return rows.select(*keys, F.col("rows.number").alias("numbers"), F.col("rows.matrix").alias("matrices"))
 
     @releasing
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load_model(model)
         for batch in batches:
-            rows = zip(batch["part"], batch["a"], batch["b"], batch["states"], strict=True)
-            pieces = [tokenizer.trace(t, a, b, *pickle.loads(s)) for t, a, b, s in rows]
-            texts = [tokenizer.joined(x.tolist()) if decode else None for x in pieces]
-            yield batch[["_text_key", "number"]].assign(pieces=pieces, decoded=texts)
-        tokenizer.forget_words()
+            for start in range(0, len(batch), TRACED_AT_ONCE):
+                some = batch.iloc[start : start + TRACED_AT_ONCE]
+                rows = zip(some["part"], some["a"], some["b"], some["states"], strict=True)
+                pieces = tokenizer.trace_all((t, a, b, *pickle.loads(s)) for t, a, b, s in rows)
+                texts = tokenizer.joined(pieces) if decode else None
+                yield some[["_text_key", "number"]].assign(pieces=pieces.to_numpy(zero_copy_only=False), decoded=texts)
+        tokenizer.forget_pairs()
 
     # The cut is kept, as it is read twice and texts are spread over tasks by stretch, not by document.
     parts = texts.mapInPandas(cut, "_text_key string, number int, part string, a int, b int").repartition(
         "_text_key", "number").checkpoint()
     matrices = parts.mapInPandas(transfer, "_text_key string, number int, matrix binary").withColumn(
         "span", F.floor(F.col("number") / SPAN).cast("int")).checkpoint()
-    ends = (
-        matrices.groupBy("_text_key", "span").applyInPandas(combine_span, "_text_key string, number int, matrix binary")
-        .groupBy("_text_key").applyInPandas(cross_text, "_text_key string, span int, ends binary")
-    )
-    states = matrices.join(ends, ["_text_key", "span"]).groupBy("_text_key", "span").applyInPandas(
-        cross_span, "_text_key string, number int, states binary")
+    spans = in_order(matrices, "_text_key", "span")
+    combined = spans.mapInPandas(combine_spans, "_text_key string, number int, matrix binary")
+    crossed = "_text_key string, number int, states binary"
+    ends = in_order(combined, "_text_key").withColumn("ends", F.lit(None).cast("binary")).mapInPandas(cross, crossed)
+    states = spans.join(ends.toDF("_text_key", "span", "ends"), ["_text_key", "span"]).mapInPandas(cross, crossed)
     traced = parts.join(states, ["_text_key", "number"]).mapInPandas(
         trace, "_text_key string, number int, pieces array<int>, decoded string")
-    in_order = F.array_sort(F.collect_list(F.struct("number", "pieces", "decoded")))
+    ordered = F.array_sort(F.collect_list(F.struct("number", "pieces", "decoded")))
     text = F.array_join(F.transform("rows", lambda x: x.decoded), "")
-    return traced.groupBy("_text_key").agg(in_order.alias("rows")).select(
+    return traced.groupBy("_text_key").agg(ordered.alias("rows")).select(
         "_text_key", F.flatten(F.transform("rows", lambda x: x.pieces)).alias("_pieces"),
         F.when(F.startswith(text, F.lit(" ")), F.substr(text, F.lit(2))).otherwise(text).alias("_decoded"))
 
@@ -157,7 +158,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = pa.array([decode(x.as_py() or []) for x in part["pieces"]], pa.string())
+                texts = pa.array(decode(part["pieces"]), pa.string())
                 yield pa.RecordBatch.from_arrays([*[part[c] for c in kept], texts], [*kept, "text"])
 
     return encoded.mapInArrow(decode_batches, schema)

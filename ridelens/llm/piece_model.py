@@ -12,19 +12,25 @@ stretches of a very long text be searched side by side.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import reduce
-from itertools import chain
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 
+from ridelens.llm.text_arrays import joined_bytes, text_bytes
+
 SPACE = "▁"
-SEGMENT = re.compile(f"{SPACE}+[^{SPACE}\n\t]*|[^{SPACE}\n\t]+|[\n\t]")
 WORD_START = re.compile(f"[^{SPACE}]{SPACE}")
 CACHE_SIZE = 200_000
 SHORT = 64
+ROWS = 2 * SHORT  # more than the rows of a merge table's words
 NEVER = float("inf")
 MERGED_AT_ONCE = 1 << 12
+PIECE_LISTS = pa.list_(pa.int32())
 
 # A boundary state: how far the piece that crosses or touches the boundary reaches beyond it, and the piece.
 State = tuple[int, str]
@@ -45,65 +51,54 @@ class MergeTable:
         place = {piece: n for n, piece in enumerate(pieces)}
         self.ids = np.array([ids[piece] for piece in pieces], np.int32)
         self.never = len(pieces)
-        made = sorted(
+        made = [
             (place[piece[:i]] * (self.never + 1) + place[piece[i:]], n)
             for n, piece in enumerate(pieces)
             for i in range(1, len(piece))
             if piece[:i] in place and piece[i:] in place
-        )
-        self.pairs, into = np.array(made, np.int64).reshape(-1, 2).T.copy()
-        self.into = into.astype(np.int32)
-        self.characters = np.full(0x110000, self.never, np.int32)
+        ]
+        self.pairs = pd.Index([pair for pair, _ in made], dtype=np.int64)
+        self.into = np.array([*[n for _, n in made], self.never])  # its last entry is for pairs that are not found
+        self.characters = np.full(0x110000, self.never, np.int64)
         for piece, n in place.items():
             if len(piece) == 1:
                 self.characters[ord(piece)] = n
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """What each pair of neighbours merges into, or ``never``."""
-        wanted = left.astype(np.int64) * (self.never + 1) + right
-        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == wanted, self.into[at], np.int32(self.never))
-
-    def encode(self, words: list[str]) -> list[bytes | None]:
-        """Piece numbers of each word as 32-bit values; None for words with a character that is no piece."""
-        if not words or not len(self.pairs):
-            return [None] * len(words)
-        lengths = np.array([len(x) for x in words])
-        width = int(lengths.max()) + 1  # one column beyond the longest word ends every row
-        inside = np.arange(width) < lengths[:, None]
-        parts = np.full(inside.shape, self.never, np.int32)
-        parts[inside] = self.characters[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
-        known = ((parts < self.never) | ~inside).all(axis=1)
-        out: list[bytes | None] = [None] * len(words)
-        row = np.flatnonzero(known)
-        parts, lengths = parts[row], lengths[row]
-        pairs = self.merged(parts[:, :-1], parts[:, 1:])
-        while len(row):
-            at = pairs.argmin(axis=1)  # the left one of equals
-            lines = np.arange(len(row))
-            into = pairs[lines, at]
-            done = into == self.never
-            if done.any():
-                numbers = self.ids[np.minimum(parts[done], self.never - 1)]
-                found, starts = numbers.tobytes(), range(0, numbers.nbytes, numbers.itemsize * numbers.shape[1])
-                for n, start, length in zip(row[done].tolist(), starts, lengths[done].tolist(), strict=True):
-                    out[n] = found[start : start + numbers.itemsize * length]
-                row, parts, pairs, lengths, at, into = (x[~done] for x in (row, parts, pairs, lengths, at, into))
-                lines = np.arange(len(row))
-            if not len(row):
+        return self.into[self.pairs.get_indexer(left * (self.never + 1) + right)]
+
+    def encode(self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+        """Piece numbers of words of up to SHORT characters, each given by its place in ``characters``, which are all pieces."""
+        n, never = len(starts), self.never
+        # A column for each word, with a row of ``never`` above the longest one and another below.
+        row = np.arange(int(lengths.max()) + 2)[:, None]
+        inside = (row > 0) & (row <= lengths)
+        parts = np.where(inside, characters[np.where(inside, starts + row - 1, 0)], never)
+        # What each part merges into with the next one, and its row: the least value is the next merge, the left one of equals.
+        merges = np.full(parts.shape, never * ROWS)
+        merges[:-1][inside[:-1]] = self.merged(parts[:-1][inside[:-1]], parts[1:][inside[:-1]]) * ROWS
+        merges += row
+        # Where the rows of the parts before and after each part start in the flat arrays; merged parts drop out.
+        before, after = (np.repeat((row + step) * n, n, axis=1).ravel() for step in (-1, 1))
+        flat, merge = parts.ravel(), merges.ravel()
+        while True:
+            best = merges.min(axis=0)
+            word = np.flatnonzero(best < never * ROWS)
+            if not len(word):
                 break
-            lengths = lengths - 1
-            parts[lines, at] = into
-            column = np.arange(parts.shape[1] - 1)
-            parts = np.take_along_axis(parts, column + (column > at[:, None]), axis=1)
-            column = column[:-1]
-            pairs = np.take_along_axis(pairs, column + (column > at[:, None]), axis=1)
-            # The new piece may end the row: then it has no neighbour on the right.
-            right = at < pairs.shape[1]
-            pairs[lines[right], at[right]] = self.merged(into[right], parts[lines[right], at[right] + 1])
-            left = at > 0
-            pairs[lines[left], at[left] - 1] = self.merged(parts[lines[left], at[left] - 1], into[left])
-        return out
+            into, at = np.divmod(best[word], ROWS)
+            here = at * n + word
+            right = after[here] + word
+            beyond = after[right]
+            flat[here], flat[right], merge[right] = into, never, never * ROWS
+            after[here], before[beyond + word] = beyond, at * n
+            merge[here] = self.merged(into, flat[beyond + word]) * ROWS + at
+            left = before[here]
+            merge[left + word] = self.merged(flat[left + word], into) * ROWS + left // n
+        left_over = parts.T < never
+        offsets = np.concatenate([[0], np.cumsum(left_over.sum(axis=1))])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), self.ids[parts.T[left_over]])
 
 
 class PieceModel:
@@ -116,17 +111,17 @@ class PieceModel:
         self.ids = {library.id_to_piece(i): i for i in plain}
         self.rank = {library.id_to_piece(i): -library.get_score(i) for i in plain}
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.texts = [library.id_to_piece(i).replace(SPACE, " ").encode() for i in numbers]
+        texts = [library.id_to_piece(i).replace(SPACE, " ").encode() for i in numbers]
         for i in numbers:
             if library.is_control(i):
-                self.texts[i] = b""
+                texts[i] = b""
         for b, i in enumerate(self.bytes):
-            self.texts[i] = bytes([b])
+            texts[i] = bytes([b])
+        self.texts = pa.array(texts, pa.large_binary())
         self.reach = max(map(len, self.ids))
         if any(WORD_START.search(piece) for piece in self.ids):
             raise ValueError("pieces that reach across a word's end are not supported")
         self.apart: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, bytes] = {}  # piece numbers as 32-bit values, which join fast
         self.merges = MergeTable(self.ids, self.rank)
 
     def merge(self, text: str) -> list[str]:
@@ -192,41 +187,44 @@ class PieceModel:
         (last,) = self.lattice(word, [START])[-1]
         return self.numbers(self.path(word, START, (len(word), last)))
 
-    def learn(self, words: set[str]) -> None:
-        """Keep the piece numbers of ``words``, which are merged side by side."""
-        if len(self.words) > CACHE_SIZE:
-            self.words.clear()
-        new = sorted((x for x in words if x not in self.words), key=len)
-        for start in range(0, len(new), MERGED_AT_ONCE):
-            some = new[start : start + MERGED_AT_ONCE]
-            short = [x for x in some if len(x) <= SHORT]
-            self.words.update(zip(short, self.merges.encode(short), strict=True))
-            self.words.update((x, np.array(self.encode_word(x), np.int32).tobytes()) for x in some if self.words.get(x) is None)
-
-    def forget_words(self) -> None:
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Piece numbers of each word. Words of similar length are merged side by side."""
+        lengths = np.asarray(pc.utf8_length(words)).astype(np.int64)
+        codes = text_bytes(words)[0].tobytes().decode().encode("utf-32-le")
+        characters = self.merges.characters[np.frombuffer(codes, np.uint32)]
+        starts = np.cumsum(lengths) - lengths
+        odd = lengths > SHORT
+        odd[np.searchsorted(starts, np.flatnonzero(characters == self.merges.never), "right") - 1] = True
+        order = np.lexsort((lengths, odd))
+        plain, rest = np.split(order, [len(words) - int(odd.sum())])
+        cuts = [plain[a : a + MERGED_AT_ONCE] for a in range(0, len(plain), MERGED_AT_ONCE)]
+        found = [self.merges.encode(characters, starts[at], lengths[at]) for at in cuts]
+        found.append(pa.array([self.encode_word(x) for x in pc.take(words, pa.array(rest)).to_pylist()], PIECE_LISTS))
+        return pc.take(pa.concat_arrays(found), pa.array(np.argsort(order)))
+
+    def forget_pairs(self) -> None:
         """Drop what was kept of earlier texts; idle Python workers would hold on to it."""
-        self.words.clear()
         self.apart.clear()
 
-    def encode_marked(self, texts: list[str]) -> list[np.ndarray]:
-        """Piece numbers of texts in the form that is encoded."""
-        cut = [SEGMENT.findall(text) for text in texts]
-        self.learn(set(chain.from_iterable(cut)))
-        found = self.words.__getitem__
-        return [np.frombuffer(b"".join(map(found, words)), np.int32) for words in cut]
+    def encode_spaced(self, texts: list[str]) -> pa.ListArray:
+        """Piece numbers of texts in the form that is encoded, but with plain spaces. Each different word is merged once."""
+        words, first = cut_words(texts)
+        if not len(words):
+            return pa.array([[]] * len(texts), PIECE_LISTS)
+        found = pc.take(self.encode_words(pc.replace_substring(words.dictionary, " ", SPACE)), words.indices)
+        return pa.ListArray.from_arrays(pa.array(np.asarray(found.offsets)[first]), found.values)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str]) -> pa.ListArray:
         """Piece numbers of whole texts."""
-        return self.encode_marked([marked(text) for text in texts])
+        return self.encode_spaced([marked(text).replace(SPACE, " ") for text in texts])
 
-    def joined(self, numbers: list[int]) -> str:
-        """The text of piece numbers as it stands inside a longer one."""
-        texts = self.texts
-        return b"".join([texts[i] for i in numbers]).decode(errors="replace")
+    def joined(self, numbers: pa.ListArray) -> list[str]:
+        """The texts of piece numbers as they stand inside longer ones; null gives an empty text."""
+        return [x.decode(errors="replace") for x in joined_bytes(numbers, self.texts).to_pylist()]
 
-    def decode(self, numbers: list[int]) -> str:
-        """The text of piece numbers, without the space that encoding puts first."""
-        return self.joined(numbers).removeprefix(" ")
+    def decode(self, numbers: pa.ListArray) -> list[str]:
+        """The texts of piece numbers, without the space that encoding puts first."""
+        return [x.removeprefix(" ") for x in self.joined(numbers)]
 
     # Long texts: each stretch comes with ``reach`` characters on either side.
 
@@ -263,17 +261,45 @@ class PieceModel:
         leaving = self.lattice(text[last:], [START])
         return [(u, (e, x)) for e, x in leaves if x in leaving[end - last + e] for n, u in enumerate(entries) if entering >> n & 1]
 
-    def trace(self, text: str, start: int, end: int, entry: State, leave: State) -> np.ndarray:
-        """Piece numbers of the stretch [start, end) once its boundary states are known."""
+    def trace(self, text: str, start: int, end: int, entry: State, leave: State) -> tuple[list[int], str, list[int]]:
+        """The stretch [start, end) once its boundary states are known: piece numbers at either end, and the whole words between."""
         entry, leave = (start + entry[0], entry[1]), (end + leave[0], leave[1])
         inner = self.breaks(text, min(start + self.reach, end), end)
         if inner is None:
-            return np.array(self.numbers(self.path(text, entry, leave)), np.int32)
+            return self.numbers(self.path(text, entry, leave)), "", []
         first, last = inner
         (touching,) = self.lattice(text[:first], [entry])[first]
         before = self.numbers(self.path(text[:first], entry, (first, touching)))
         after = self.numbers(self.path(text[last:], START, (leave[0] - last, leave[1])))
-        return np.concatenate([np.array(before, np.int32), *self.encode_marked([text[first:last]]), np.array(after, np.int32)])
+        return before, text[first:last], after
+
+    def trace_all(self, stretches: Iterable[tuple[str, int, int, State, State]]) -> pa.ListArray:
+        """Piece numbers of stretches, whose whole words are encoded together."""
+        traced = [self.trace(*x) for x in stretches]
+        inner = self.encode_spaced([words.replace(SPACE, " ") for _, words, _ in traced])
+        offsets, numbers = np.asarray(inner.offsets), np.asarray(inner.values)
+        found = [
+            np.concatenate([np.array(before, np.int32), numbers[a:b], np.array(after, np.int32)])
+            for (before, _, after), a, b in zip(traced, offsets, offsets[1:], strict=False)
+        ]
+        return pa.array(found, PIECE_LISTS)
+
+
+def cut_words(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, and for each text the number of words before it (one entry more than texts).
+
+    A word starts with all spaces in front of it; a tab or line feed stands alone.
+    """
+    raw, offsets = text_bytes(pa.array(texts, pa.large_string()))
+    space, alone = raw == ord(" "), (raw == ord("\n")) | (raw == ord("\t"))
+    starts = space | alone
+    starts[1:] &= alone[1:] | ~space[:-1]
+    starts[1:] |= alone[:-1]
+    starts[offsets[:-1][np.diff(offsets) > 0]] = True
+    at = np.flatnonzero(starts)
+    ends = np.append(at, len(raw))
+    words = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(ends), pa.py_buffer(raw))
+    return words.dictionary_encode(), np.searchsorted(at, offsets)
 
 
 def marked(text: str) -> str:

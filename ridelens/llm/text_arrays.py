@@ -51,6 +51,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
+def joined_bytes(lists: pa.Array, table: pa.Array) -> pa.Array:
+    """The bytes of each text's tokens, joined; ``table`` has the bytes of every token."""
+    tokens = pc.take(table, pc.list_flatten(lists))
+    _, offsets, data = tokens.buffers()
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(lists), 0)), dtype=np.int64)
+    at = np.frombuffer(offsets, np.int64)[: len(tokens) + 1][np.concatenate([[0], ends])]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(at), data])
+
+
 def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs of true values that stay within one text."""
     if len(inside) == 0:

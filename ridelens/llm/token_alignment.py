@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.corpus_counts import pack_array, unpack_array
 from ridelens.llm.tables import read_documents
-from ridelens.llm.text_arrays import text_slices
+from ridelens.llm.text_arrays import joined_bytes, text_slices
 from ridelens.session import work_path
 
 BLOCK_BYTES = 4 << 20
@@ -96,14 +96,6 @@ def load_tokenizer(kind: type, file: bytes) -> BytePairs | Pieces:
     return kind(file)
 
 
-def joined_bytes(lists: pa.Array, table: pa.Array) -> pa.Array:
-    """The bytes of each text's tokens, joined."""
-    tokens = pc.take(table, pc.list_flatten(lists))
-    _, offsets, data = tokens.buffers()
-    at = np.frombuffer(offsets, np.int64)[: len(tokens) + 1][np.asarray(lists.offsets)]
-    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(at), data])
-
-
 def token_ends(lists: pa.Array, table: pa.Array, name: str) -> pa.Table:
     """One row per token: its number under ``name``, and its text and end in bytes as one key."""
     tokens, text = pc.list_flatten(lists), pc.list_parent_indices(lists)
