top_start_stations_per_request: count requests where each station's trips lie

Symptom: On 22 million trips and 50,000 saved requests the station ranking spilled 2,465 MB to disk.
Evidence: Six tasks joined requests with trips of all stations, and each held counts of the same request and station under several rider and bike types, up to 520 MB a task.
Fix: Keep a station's rows in one task, send the requests there in bounded blocks, and let the number of tasks follow requests times stations.
Effect: at 1 GB of input CPU 1176 -> 596 s, shuffle 2.72 -> 0.40 GB, spill 2.06 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 74 -> 14 s, peak JVM execution memory of a task 941 -> 354 MB; at 6 GB of input CPU 5113 -> 2441 s, shuffle 15.67 -> 2.07 GB, spill 13.17 -> 0.00 GB, read 0.29 -> 0.32 GB, longest task 367 -> 16 s, peak JVM execution memory of a task 2722 -> 421 MB; with hot keys, at 1 GB of input CPU 1224 -> 684 s, shuffle 2.74 -> 0.42 GB, spill 2.06 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 80 -> 18 s, peak JVM execution memory of a task 941 -> 354 MB.

@@ -17,6 +17,8 @@ panels use the same lookups per month piece of a range.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from ridelens.session import result_store
 from ridelens.sources.tables import read_panel_requests, table_path
 
 CATEGORY_KEYS = ("member_casual", "rideable_type")
+REQUESTS_AT_ONCE = 50_000  # each is sent to every executor as two short rows
+PAIRS_PER_TASK = 500_000  # of a request and a station, each with its count in the task's memory
 
 
 # ---------------------------------------------------------------- request checks
@@ -297,15 +301,29 @@ def overall_trend_per_request(trips: DataFrame, requests: DataFrame) -> DataFram
 
 
 def top_start_stations_per_request(daily: DataFrame, requests: DataFrame, k: int = TOP_STATIONS) -> DataFrame:
-    """The busiest start stations per served request, from the daily rollup by station."""
+    """The busiest start stations per served request, from the daily rollup by station.
+
+    All rows of a station stay in one task, and the requests are sent there, so
+    only each task's busiest stations are moved. Tasks become more as requests
+    and stations do; many requests are ranked in several blocks.
+    """
     served = served_requests(requests)
+    asked, stations = served.count(), daily.select("start_station_name").distinct().count()
+    blocks = 1 + asked // REQUESTS_AT_ONCE
+    tasks = max(daily.sparkSession.sparkContext.defaultParallelism, asked * stations // (blocks * PAIRS_PER_TASK))
     keys = [*CATEGORY_KEYS, "start_station_name"]
     last_day = last_trip_day(daily)
-    counts = range_sums(
-        running_totals(daily, keys, ["trips"], last_day), request_ranges(served), ["request_id"],
-        ["start_station_name"], ["trips"], last_day, selection(served),
-    ).where(F.col("trips") > 0)
-    return top_stations_per_group(counts.withColumnRenamed("trips", "trip_count"), ["request_id"], k)
+    running = running_totals(daily.repartition(tasks, "start_station_name"), keys, ["trips"], last_day)
+
+    def ranked(block: int) -> DataFrame:
+        some = served.where(F.pmod(F.xxhash64("request_id"), F.lit(blocks)) == block)
+        counts = range_sums(
+            running, F.broadcast(request_ranges(some)), ["request_id"], ["start_station_name"], ["trips"], last_day,
+            selection(some),
+        ).where(F.col("trips") > 0)
+        return top_stations_per_group(counts.withColumnRenamed("trips", "trip_count"), ["request_id"], k)
+
+    return reduce(DataFrame.unionByName, map(ranked, range(blocks)))
 
 
 def insight_bullets_per_request(trips: DataFrame, requests: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Per-request answers from running totals equal direct filtering of the trips."""
 
 import datetime as dt
+import re
+from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from ridelens.operators.filters import TripFilter
-from ridelens.plans import dashboard, requests
+from ridelens.plans import dashboard, requests, rollup
 from tests.fixtures import mart_frame
 
 DAY0 = dt.date(2024, 1, 1)
@@ -69,3 +71,33 @@ def test_repeated_selections_get_the_rows_of_one_run(spark):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, direct.collect()))
     got = {r.request_id: r.trips for r in once.collect()}
     assert got == {1: 2, 2: 3, 3: 2}
+
+
+def test_busiest_stations_are_counted_where_their_trips_lie(spark, monkeypatch):
+    trips = [(DAY0 + dt.timedelta(days=i % 9), RIDERS[i % 4], BIKES[i % 3], f"{i * i % 17} St" if i % 5 else None, 60) for i in range(300)]
+    trips += trips[:40]
+    reqs = [(0, 10, None, None), (2, 3, [], None), (-9, 5, ["member"], []), (4, 90, [], []), (5, -1, None, None), (40, 2, None, None), (0, 10, None, None)]
+    daily = rollup.station_rollup(mart_frame(spark, trips)).localCheckpoint()
+    saved = request_frame(spark, reqs)
+
+    def rows(found):
+        return sorted(tuple(r) for r in found.select("request_id", "rank", "start_station_name", "trip_count").collect())
+
+    want = []
+    for i, (first, span, riders, bikes) in enumerate(reqs):
+        chosen = [
+            name for day, rider, bike, name, _ in trips
+            if name is not None and first <= (day - DAY0).days <= first + span
+            and (not riders and (riders is not None or rider is not None) or rider in (riders or []))
+            and (not bikes and (bikes is not None or bike is not None) or bike in (bikes or []))
+        ]
+        top = sorted(Counter(chosen).items(), key=lambda x: (-x[1], x[0]))[:10]
+        want += [(i + 1, rank, name, n) for rank, (name, n) in enumerate(top, 1)]
+    found = requests.top_start_stations_per_request(daily, saved)
+    assert rows(found) == want
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(start_station_name" in plan
+    assert "hashpartitioning(request_id#" in plan and not re.search(r"hashpartitioning\(request_id#\d+L?, start_station_name", plan)
+    monkeypatch.setattr(requests, "REQUESTS_AT_ONCE", 3)
+    monkeypatch.setattr(requests, "PAIRS_PER_TASK", 5)
+    assert rows(requests.top_start_stations_per_request(daily, saved)) == want
