op12_spelling_variants: match the gaps between words with a faster pattern

Symptom: Grouping spelling variants took 544 JVM CPU seconds per GB of text, nearly all of it in the scan that cuts texts into words.
Evidence: On 12,000 texts the split took 4.4 s with the negated class [^A-Za-zÀ-ÿ] and 0.5 s with the same characters listed directly.
Fix: Name the characters between words in a class without negation; the words are the same.
Effect: at 0.6 GB of input CPU 1084 -> 740 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 60 -> 29 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 7144 -> 3593 s, shuffle 2.77 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 142 -> 67 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 523 -> 424 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LETTERS = r"A-Za-zÀ-ÿ"
+# All characters but A to Z, a to z and À to ÿ. Java matches [^A-Za-zÀ-ÿ], which means the same, about eight times slower.
+NO_LETTERS = r"[\x00-@\[-`{-¿Ā-\x{10FFFF}]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 GROUP_LIMIT = 20_000  # words that one task compares with all words of their group
 OUTPUT_ROWS = 20_000
@@ -25,7 +26,7 @@ OUTPUT_ROWS = 20_000
 
 def letter_runs(text: str = "text") -> F.Column:
     """The maximal runs of Latin letters of a text with A to Z in lower case, as an array; null text has none."""
-    return F.split(F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, LOWER), f"[^{LETTERS}]+")
+    return F.split(F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, LOWER), NO_LETTERS)
 
 
 def count_words(docs: DataFrame, min_letters: int, min_count: int) -> DataFrame:

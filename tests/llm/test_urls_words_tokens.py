@@ -96,6 +96,16 @@ def test_spelling_variants_equal_a_comparison_of_all_words(spark, monkeypatch, l
     assert {tuple(r) for r in rows} == want and len(rows) == len(want)
 
 
+def test_letter_runs_end_at_every_other_character(spark):
+    signs = [chr(n) for n in [*range(0x250), 0x2019, 0x212A, 0xD7FF, 0xE000, 0xFFFD, 0xFFFF, 0x10000, 0x1F600, 0x10FFFF]]
+    texts = [None, "", "...", "Ab", *signs, *(f"Ab{sign}Cd{sign}{sign}é" for sign in signs), "".join(signs)]
+    runs = documents(spark, texts).select("text", spelling_variants.letter_runs().alias("runs"))
+    assert "[^" not in runs._jdf.queryExecution().optimizedPlan().toString()  # a negated class is slow in Java
+    for text, found in runs.collect():
+        small = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
+        assert found == re.split("[^A-Za-zÀ-ÿ]+", small)
+
+
 def test_spelling_variants_of_nothing(spark):
     assert spelling_variants.group_variants(documents(spark, [None, "", "once only"])).collect() == []
 
