@@ -1,10 +1,11 @@
 """Embedding links against all pairs in double precision, and page text on pages made up for the tests."""
 
 import numpy as np
+import pytest
 
 from ridelens.llm.block_labeller import made_up_pages, train
 from ridelens.llm.page_text import extract_text
-from ridelens.llm.vector_links import link_vectors
+from ridelens.llm.vector_links import STRIP, Tile, link_vectors, links, may_link
 from tests.llm.corpus import groups
 
 
@@ -24,6 +25,26 @@ def test_links_equal_all_pairs(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(table, tile=60).collect()} == expected
 
 
+@pytest.mark.parametrize("width", [1, 2, 64, 1500])
+def test_only_vectors_near_another_one_are_compared_in_full(width):
+    draw = np.random.default_rng(width)
+    vectors = draw.normal(size=(STRIP + 90, width))
+    vectors[:20] = vectors[-20:] * 1e-9 + draw.normal(size=(20, width)) * 1e-10
+    vectors[20:24] = np.eye(1, width) * 3
+    one, other = Tile(vectors), Tile(vectors[300:])
+    for a, b in ((one, one), (one, other), (other, one)):
+        linked = a.units @ b.units.T >= 0.9
+        found = links(a, b, 0.9)
+        if a is b:
+            np.fill_diagonal(linked, False)
+            np.fill_diagonal(found, False)
+        assert (found == linked).all()
+        compared = np.concatenate([may_link(a, slice(low, low + STRIP), b, 0.9) for low in range(0, len(a.codes), STRIP)])
+        assert set(np.flatnonzero(linked.any(axis=1))) <= set(compared)
+        if width == 64 and a is b:
+            assert len(compared) < 60
+
+
 def test_main_text_of_pages(spark):
     texts = ["the quick brown fox jumps over the lazy dog again and again.", "A short note", "some more words stand here, for now."]
     model = train(texts, pages=900)
